@@ -79,15 +79,18 @@ class Warehouse:
 
     @classmethod
     def for_input(cls, spark: SparkSession, input_dir: str) -> "Warehouse":
-        """The warehouse that belongs to one input folder, under the session's
-        warehouse or checkpoint folder. Reruns on the same input reuse it."""
-        base = spark.conf.get(WAREHOUSE_CONF, None)
-        if not base:
-            base = checkpoint_root(spark) + "/ledgerbook"
-        else:
-            checkpoint_root(spark)
+        """The warehouse of one input folder.
+
+        With ``spark.ledgerbook.warehouse`` set, tables live in a folder under
+        it named for the input, and reruns update them in place. Without it, a
+        job works in a fresh folder under the session's checkpoint folder, so
+        one-off runs never see tables left by other runs."""
         tag = hashlib.sha1(os.path.abspath(input_dir).encode()).hexdigest()[:12]
-        return cls(spark, f"{base}/{tag}")
+        base = spark.conf.get(WAREHOUSE_CONF, None)
+        ckpt = checkpoint_root(spark)
+        if base:
+            return cls(spark, f"{base.rstrip('/')}/{tag}")
+        return cls(spark, f"{ckpt}/ledgerbook/{tag}-{uuid.uuid4().hex[:12]}")
 
     # ------------------------------------------------------------ paths
     def table_path(self, layer: str, name: str) -> str:
