@@ -260,3 +260,21 @@ def load_audit_stats(spark: SparkSession, input_dir: str) -> DataFrame:
         "rows_read", "rows_rejected", "keys_inserted", "keys_updated",
     ))
     return staged
+
+
+def scheduled_full_reload(spark: SparkSession, input_dir: str, interval_seconds: float = 60.0,
+                          runs: int = 1) -> DataFrame:
+    """Re-read every extract file and re-merge all of it, ``runs`` times,
+    ``interval_seconds`` apart (the load's one-minute schedule). A full
+    re-read picks up files edited in place, which a file stream would not.
+    Returns the summary of the last run with its time."""
+    import time
+
+    ledger = Ledger(spark, input_dir)
+    wh = Warehouse.for_input(spark, input_dir)
+    summary = None
+    for i in range(max(1, int(runs))):
+        if i:
+            time.sleep(interval_seconds)
+        summary = load_all(ledger, wh)
+    return summary.withColumn("reloaded_at", F.current_timestamp())
