@@ -56,10 +56,13 @@ def read_detail(wh: Warehouse, table: str) -> DataFrame:
 
 
 def write_detail(wh: Warehouse, table: str, merged: DataFrame) -> DataFrame:
-    """Stage and then replace a detail table; returns the staged rows."""
+    """Replace a detail table with ``merged``. When the table already exists
+    the merged rows were computed from it, so they are staged first."""
     spec = EXTRACTS[table]
-    staged = wh.stage(merged.select(*stored_schema(spec).names))
-    wh.overwrite("ds", table, staged, spec.partition_by)
+    rows = merged.select(*stored_schema(spec).names)
+    if path_exists(wh.spark, wh.table_path("ds", table)):
+        rows = wh.stage(rows)
+    wh.overwrite("ds", table, rows, spec.partition_by)
     return read_detail(wh, table)
 
 
@@ -108,6 +111,7 @@ def load_table(ledger: Ledger, wh: Warehouse, table: str) -> tuple[DataFrame, Da
     loaded = detail.agg(F.count(F.lit(1)).alias("rows_loaded")).withColumn("table_name", F.lit(table))
     summary = stats.join(loaded, "table_name").select(*SUMMARY_SCHEMA.names)
     _log_load(wh, table, started, summary)
+    wh.release_staging()
     return detail, summary
 
 

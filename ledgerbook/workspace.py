@@ -127,10 +127,11 @@ class Warehouse:
 
     def overwrite(self, layer: str, name: str, df: DataFrame, partition_by: str | None = None) -> None:
         """Replace a whole table."""
-        w = df.write.mode("overwrite")
         if partition_by:
-            w = w.partitionBy(partition_by)
-        w.parquet(self.table_path(layer, name))
+            df = rebalanced(df, partition_by)
+            df.write.mode("overwrite").partitionBy(partition_by).parquet(self.table_path(layer, name))
+        else:
+            df.write.mode("overwrite").parquet(self.table_path(layer, name))
 
     def clear(self, layer: str, name: str, schema: T.StructType, partition_by: str | None = None) -> None:
         """Empty a table, keeping its schema."""
@@ -157,7 +158,7 @@ class Warehouse:
         }  # bounded by the number of periods, not by the data
         if present:
             (
-                staged.write.mode("overwrite")
+                rebalanced(staged, period_col).write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(period_col)
                 .parquet(path)
@@ -169,5 +170,11 @@ class Warehouse:
                 empty.write.mode("overwrite").parquet(f"{path}/{period_col}={p.isoformat()}")
 
 
-def stamp() -> F.Column:
-    return F.current_timestamp()
+def rebalanced(df: DataFrame, partition_col: str) -> DataFrame:
+    """Gather each period's rows into few tasks before a partitioned write.
+
+    The rebalance exchange lets adaptive execution size the output: small
+    periods share a task and a large period is split over several tasks, so a
+    write produces a few files per period of a sensible size instead of one
+    file per (task, period) pair."""
+    return df.hint("rebalance", partition_col)
