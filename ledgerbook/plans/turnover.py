@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerbook.functions.money import amount, converted, rate
+from ledgerbook.operators.broadcast import broadcast_if_small
 from ledgerbook.operators.legs import posting_legs
 from ledgerbook.schemas import AMOUNT, CONVERTED
 
@@ -92,6 +93,8 @@ def turnover_for_days(
         F.col("data_actual_end_date").alias("_re"),
         F.col("reduced_cource").alias("_rate"),
     )
+    # Rates are few per currency and do not grow with the data.
+    r = broadcast_if_small(r)
     with_rate = joined.join(
         r,
         (joined["currency_rk"] == r["currency_rk"]) & (r["_rs"] <= day) & (day <= r["_re"]),
