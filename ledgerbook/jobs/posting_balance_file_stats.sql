@@ -1,0 +1,27 @@
+-- Per extract file of postings and balances: lines read and rejected, keys
+-- inserted and updated, repeats of a key within the file.
+WITH p AS (
+  SELECT 'ft_posting_f' AS table_name, file_name, file_ts, row_no,
+         oper_date IS NULL OR credit_account_rk IS NULL OR debet_account_rk IS NULL AS rejected,
+         CAST(oper_date AS VARCHAR) || '|' || CAST(credit_account_rk AS VARCHAR) || '|' || CAST(debet_account_rk AS VARCHAR) AS k
+  FROM ft_posting_f
+  UNION ALL
+  SELECT 'ft_balance_f', file_name, file_ts, row_no, on_date IS NULL OR account_rk IS NULL,
+         CAST(on_date AS VARCHAR) || '|' || CAST(account_rk AS VARCHAR)
+  FROM balance_parsed
+), files AS (
+  SELECT table_name, file_name, min(file_ts) AS file_ts, count(*) AS rows_read,
+         count(*) FILTER (WHERE rejected) AS rows_rejected
+  FROM p GROUP BY 1, 2
+), kf AS (
+  SELECT table_name, k, file_name, min(file_ts) AS file_ts, count(DISTINCT row_no) AS n
+  FROM p WHERE NOT rejected GROUP BY 1, 2, 3
+), firsts AS (
+  SELECT *, row_number() OVER (PARTITION BY table_name, k ORDER BY file_ts, file_name) AS rk FROM kf
+)
+SELECT f.table_name, f.file_name, f.file_ts, f.rows_read, f.rows_rejected,
+       coalesce(count(*) FILTER (WHERE x.rk = 1), 0) AS keys_inserted,
+       coalesce(count(*) FILTER (WHERE x.rk > 1), 0) AS keys_updated,
+       CAST(coalesce(sum(x.n - 1), 0) AS BIGINT) AS repeats_in_file
+FROM files f LEFT JOIN firsts x ON x.table_name = f.table_name AND x.file_name = f.file_name
+GROUP BY 1, 2, 3, 4, 5

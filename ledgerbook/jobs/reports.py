@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerbook.functions.dates import as_date, month_ends_in_range, parse_date_text, py_month_end
+from ledgerbook.operators.broadcast import broadcast_bounded, broadcast_if_small
 from ledgerbook.operators.chunking import MESSAGE_PIECE, chunk_text
 from ledgerbook.plans.detail import Ledger
 from ledgerbook.plans.trial_balance import (
@@ -72,7 +73,7 @@ def turnover_by_ledger_daily(spark: SparkSession, input_dir: str) -> DataFrame:
     day = F.col("on_date")
     j = (
         t.join(acc, "account_rk").where((F.col("_vs") <= day) & (day <= F.col("_ve")))
-        .join(chart, "ledger_account").where((F.col("_cs") <= day) & (day <= F.col("_ce")))
+        .join(broadcast_if_small(chart), "ledger_account").where((F.col("_cs") <= day) & (day <= F.col("_ce")))
     )
     return j.groupBy("on_date", "chapter", "ledger_account").agg(
         F.countDistinct("account_rk").alias("accounts"),
@@ -116,7 +117,7 @@ def balance_rollforward_check(spark: SparkSession, input_dir: str) -> DataFrame:
             F.trunc(F.least("data_actual_end_date", F.lit(REPORT_END)), "month"),
             F.expr("INTERVAL 1 MONTH"),
         ))
-    ).where(F.col("data_actual_end_date") >= F.col("data_actual_date")).join(cal, "month").where(
+    ).where(F.col("data_actual_end_date") >= F.col("data_actual_date")).join(broadcast_bounded(cal), "month").where(
         (F.col("data_actual_date") <= F.col("month_end")) & (F.col("month_end") <= F.col("data_actual_end_date"))
     )
     bal = ledger.balances.select("on_date", "account_rk", "balance_out")
