@@ -17,8 +17,10 @@ LANDED = (
 def duck(data_dir: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in LANDED:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, t + '.parquet')}')")
+    for t in (*LANDED, "documents"):
+        path = os.path.join(data_dir, t + ".parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
