@@ -98,15 +98,15 @@ def load_table(ledger: Ledger, wh: Warehouse, table: str) -> tuple[DataFrame, Da
     """Load one extract; returns (detail rows, one-row summary)."""
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     cleaned = ledger.cleaned(table)
-    rejects = cleaned.where(F.size("reasons") > 0).select(
+    rejects = cleaned.where(~F.col("_ok")).select(
         F.lit(table).alias("table_name"), "file_name", "row_no", "reasons"
     ).dropDuplicates(["file_name", "row_no"])
     quarantine(wh, table, rejects)
-    accepted_lines = cleaned.where(F.size("reasons") == 0).drop("reasons")
+    accepted_lines = cleaned.where(F.col("_ok")).drop("_ok", "reasons")
     detail = write_detail(wh, table, merge_with_stored(wh, table, accepted_lines))
     stats = cleaned.agg(
         F.count(F.lit(1)).alias("rows_read"),
-        F.count(F.when(F.size("reasons") > 0, 1)).alias("rows_rejected"),
+        F.count(F.when(~F.col("_ok"), 1)).alias("rows_rejected"),
     ).withColumn("table_name", F.lit(table))
     loaded = detail.agg(F.count(F.lit(1)).alias("rows_loaded")).withColumn("table_name", F.lit(table))
     summary = stats.join(loaded, "table_name").select(*SUMMARY_SCHEMA.names)
@@ -219,9 +219,9 @@ def file_load_stats(ledger: Ledger, table: str) -> DataFrame:
     per_file = cleaned.groupBy("file_name").agg(
         F.min("file_ts").alias("file_ts"),
         F.count(F.lit(1)).alias("rows_read"),
-        F.count(F.when(F.size("reasons") > 0, 1)).alias("rows_rejected"),
+        F.count(F.when(~F.col("_ok"), 1)).alias("rows_rejected"),
     )
-    acc = cleaned.where(F.size("reasons") == 0)
+    acc = cleaned.where(F.col("_ok"))
     # Distinct lines of a key within a file (copies of one line count once).
     key_file = acc.groupBy(*spec.key, "file_name").agg(
         F.min("file_ts").alias("file_ts"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerbook.functions.dates import as_date
 from ledgerbook.functions.money import round_half_even_int
-from ledgerbook.operators.broadcast import broadcast_if_small
+from ledgerbook.operators.broadcast import broadcast_bounded
 from ledgerbook.operators.legs import account_legs as legs_of
 from ledgerbook.plans.detail import Ledger
 from ledgerbook.schemas import AMOUNT, DAY_SUM
@@ -138,7 +138,8 @@ def statement(postings: DataFrame, account: int, start: dt.date, end: dt.date) -
     day_net = legs.groupBy("oper_date").agg(
         F.coalesce(F.sum("signed_amount"), F.lit(0)).cast(DAY_SUM).alias("day_net")
     )
-    return legs.join(broadcast_if_small(day_net), "oper_date").select(
+    # day_net has one row per day of the requested range.
+    return legs.join(broadcast_bounded(day_net), "oper_date").select(
         "oper_date", "credit_account_rk", "debet_account_rk", "side",
         "counter_account_rk", "signed_amount", "day_net",
     )

@@ -41,3 +41,21 @@ def with_month_keys(
 
 def day_in(day: Column, start: Column, end: Column) -> Column:
     return (start <= day) & (day <= end)
+
+
+def posting_day_range(postings: DataFrame) -> tuple[dt.date, dt.date] | None:
+    """First and last posting day (one aggregate row)."""
+    r = postings.agg(F.min("oper_date").alias("lo"), F.max("oper_date").alias("hi")).collect()[0]
+    return None if r["lo"] is None else (r["lo"], r["hi"])
+
+
+def versions_by_day(versions: DataFrame, start: str, end: str, lo: dt.date, hi: dt.date,
+                    day_col: str = "oper_date") -> DataFrame:
+    """Each version repeated for every day of [lo, hi] it is valid on (both
+    ends inclusive; a NULL end never matches). For small dimensions: the result
+    is bounded by versions times days, with no join."""
+    s = F.greatest(F.col(start), F.lit(lo))
+    e = F.least(F.col(end), F.lit(hi))
+    return versions.where(F.col(end).isNotNull() & (s <= e)).withColumn(
+        day_col, F.explode(F.sequence(s, e))
+    )

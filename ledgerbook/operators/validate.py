@@ -20,10 +20,13 @@ from ledgerbook.schemas import LANDING_COLUMNS, TableSpec
 def clean_lines(lines: DataFrame, spec: TableSpec, date_formats=DATE_FORMATS) -> DataFrame:
     """Trim text, turn blanks into NULL, strip stray commas and parse date text.
 
-    Adds a ``reasons`` column; the source columns come out with their
-    declared types."""
+    Adds ``_ok`` (the line passes every check) and ``reasons`` (the sorted
+    failures). Paths that only need accepted lines filter on ``_ok``, so the
+    reasons array is pruned from their plans and only built for rejects.
+    The source columns come out with their declared types."""
     cols = []
     reasons = []
+    failures = []
     for c, t in spec.columns:
         if c in spec.date_text:
             raw = clean_text(F.col(c))
@@ -31,6 +34,7 @@ def clean_lines(lines: DataFrame, spec: TableSpec, date_formats=DATE_FORMATS) ->
             cols.append(parsed.alias(c))
             reasons.append(F.when(raw.isNull(), F.lit(f"null:{c}")))
             reasons.append(F.when(raw.isNotNull() & parsed.isNull(), F.lit(f"date:{c}")))
+            failures.append(parsed.isNull())
             continue
         if c in spec.text:
             v = clean_text(F.col(c), c in spec.strip_trailing_commas)
@@ -39,14 +43,20 @@ def clean_lines(lines: DataFrame, spec: TableSpec, date_formats=DATE_FORMATS) ->
         cols.append(v.cast(t).alias(c))
         if c in spec.required:
             reasons.append(F.when(v.isNull(), F.lit(f"null:{c}")))
+            failures.append(v.isNull())
         if c in spec.widths:
-            reasons.append(F.when(char_length(v) > spec.widths[c], F.lit(f"width:{c}")))
+            too_wide = char_length(v) > spec.widths[c]
+            reasons.append(F.when(too_wide, F.lit(f"width:{c}")))
+            failures.append(F.coalesce(too_wide, F.lit(False)))
     reason_list = F.array_sort(F.array_distinct(F.array_compact(F.array(*reasons))))
-    return lines.select(*cols, *LANDING_COLUMNS, reason_list.alias("reasons"))
+    ok = F.lit(True)
+    for f in failures:
+        ok = ok & ~f
+    return lines.select(*cols, *LANDING_COLUMNS, ok.alias("_ok"), reason_list.alias("reasons"))
 
 
 def accepted(cleaned: DataFrame) -> DataFrame:
-    return cleaned.where(F.size("reasons") == 0).drop("reasons")
+    return cleaned.where(F.col("_ok")).drop("_ok", "reasons")
 
 
 def rejected(cleaned: DataFrame, table: str) -> DataFrame:
@@ -55,7 +65,7 @@ def rejected(cleaned: DataFrame, table: str) -> DataFrame:
     Copies of one line are identical, so duplicates are removed by the line's
     identity only."""
     return (
-        cleaned.where(F.size("reasons") > 0)
+        cleaned.where(~F.col("_ok"))
         .select(F.lit(table).alias("table_name"), "file_name", "row_no", "reasons")
         .dropDuplicates(["file_name", "row_no"])
     )

@@ -53,8 +53,9 @@ def refresh_periods(
     """Replace ``periods`` of ``mart`` with ``rows``; returns the row count."""
     append_messages(wh, refresh_messages(as_of, None)[:2])
     staged = wh.stage(rows)
-    n = staged.count()
-    wh.replace_periods("dm", mart, staged, period_col, periods)
+    per_period = {r[0]: r[1] for r in staged.groupBy(period_col).count().collect()}  # one row per period
+    n = sum(per_period.values())
+    wh.replace_periods("dm", mart, staged, period_col, periods, present=set(per_period))
     append_messages(wh, refresh_messages(as_of, n)[2:])
     wh.release_staging()
     return n

@@ -147,15 +147,17 @@ class Warehouse:
         staged: DataFrame,
         period_col: str,
         periods: list[dt.date],
+        present: set | None = None,
     ) -> None:
         """Make the table hold exactly ``staged`` for the given periods.
 
         ``staged`` must be already written (see :meth:`stage`) and only hold
         rows of those periods. Other periods are left as they are."""
         path = self.table_path(layer, name)
-        present = {
-            r[0] for r in staged.select(period_col).distinct().collect()
-        }  # bounded by the number of periods, not by the data
+        if present is None:
+            present = {
+                r[0] for r in staged.select(period_col).distinct().collect()
+            }  # bounded by the number of periods, not by the data
         if present:
             (
                 rebalanced(staged, period_col).write.mode("overwrite")
