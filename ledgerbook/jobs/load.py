@@ -78,20 +78,15 @@ def quarantine(wh: Warehouse, table: str, rejects: DataFrame) -> None:
     wh.overwrite("quarantine", table, rejects.select(*QUARANTINE_SCHEMA.names))
 
 
-def _log_load(wh: Warehouse, table: str, started: dt.datetime, stats: DataFrame) -> None:
-    """Append one load-log record per table with start and end times."""
-    rec = stats.select(
-        F.lit(wh.run_id).alias("run_id"),
-        F.col("table_name"),
-        F.lit(None).cast("string").alias("file_name"),
-        F.lit(started).cast("timestamp").alias("started"),
-        F.current_timestamp().alias("finished"),
-        F.lit("loaded").alias("status"),
-        "rows_read", "rows_rejected",
-        F.lit(None).cast("long").alias("keys_inserted"),
-        F.lit(None).cast("long").alias("keys_updated"),
+def _log_load(wh: Warehouse, started: dt.datetime, summary) -> None:
+    """Append one load-log record for a table with start and end times."""
+    finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    rec = wh.spark.createDataFrame(
+        [(wh.run_id, summary["table_name"], None, started, finished, "loaded",
+          summary["rows_read"], summary["rows_rejected"], None, None)],
+        LOAD_LOG_SCHEMA,
     )
-    wh.append("logs", "load_log", rec.select(*LOAD_LOG_SCHEMA.names))
+    wh.append("logs", "load_log", rec)
 
 
 def load_table(ledger: Ledger, wh: Warehouse, table: str) -> tuple[DataFrame, DataFrame]:
@@ -109,10 +104,10 @@ def load_table(ledger: Ledger, wh: Warehouse, table: str) -> tuple[DataFrame, Da
         F.count(F.when(~F.col("_ok"), 1)).alias("rows_rejected"),
     ).withColumn("table_name", F.lit(table))
     loaded = detail.agg(F.count(F.lit(1)).alias("rows_loaded")).withColumn("table_name", F.lit(table))
-    summary = stats.join(loaded, "table_name").select(*SUMMARY_SCHEMA.names)
-    _log_load(wh, table, started, summary)
+    row = stats.join(loaded, "table_name").select(*SUMMARY_SCHEMA.names).collect()[0]
+    _log_load(wh, started, row)
     wh.release_staging()
-    return detail, summary
+    return detail, wh.spark.createDataFrame([tuple(row)], SUMMARY_SCHEMA)
 
 
 def _load_one(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
