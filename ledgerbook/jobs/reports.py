@@ -367,3 +367,32 @@ def chunk_log_messages(spark: SparkSession, input_dir: str, size: int = MESSAGE_
         F.col("doc_id").cast("long"), "chunk_no", "chunk"
     )
 
+
+
+def turnover_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per posting day of the business span: credit and debit totals of the
+    loaded postings against the own-currency totals of the turnover mart.
+    A difference shows legs the mart dropped (no account version begun in the
+    month and valid that day) or counted several times (overlapping versions
+    or rate rows)."""
+    ledger = Ledger(spark, input_dir)
+    posted = ledger.postings.where(
+        F.col("oper_date").between(F.lit(BUSINESS_START), F.lit(BUSINESS_END))
+    ).groupBy(F.col("oper_date").alias("on_date")).agg(
+        F.coalesce(F.sum("credit_amount"), F.lit(0)).cast(DAY_SUM).alias("posted_credit"),
+        F.coalesce(F.sum("debet_amount"), F.lit(0)).cast(DAY_SUM).alias("posted_debit"),
+    )
+    mart = span_turnover(ledger).groupBy("on_date").agg(
+        F.sum("credit_amount").cast(DAY_SUM).alias("mart_credit"),
+        F.sum("debet_amount").cast(DAY_SUM).alias("mart_debit"),
+    )
+    z = F.lit(0).cast(DAY_SUM)
+    j = posted.join(mart, "on_date", "full")
+    pc, pd_ = F.coalesce("posted_credit", z), F.coalesce("posted_debit", z)
+    mc, md = F.coalesce("mart_credit", z), F.coalesce("mart_debit", z)
+    return j.select(
+        "on_date", pc.alias("posted_credit"), mc.alias("mart_credit"),
+        (mc - pc).cast("decimal(30,4)").alias("credit_difference"),
+        pd_.alias("posted_debit"), md.alias("mart_debit"),
+        (md - pd_).cast("decimal(30,4)").alias("debit_difference"),
+    )

@@ -25,6 +25,14 @@ F101_MART_LITERAL = "dm_f101_round_f_literal"
 MESSAGE_LOG = "lg_messages"
 
 
+def create_marts(wh: Warehouse) -> None:
+    """Create the four marts, empty and typed, where they do not exist yet."""
+    for name in (TURNOVER_MART, TURNOVER_MART_LITERAL):
+        wh.create_if_absent("dm", name, TURNOVER_SCHEMA, "on_date")
+    for name in (F101_MART, F101_MART_LITERAL):
+        wh.create_if_absent("dm", name, F101_SCHEMA, "from_date")
+
+
 def turnover_mart_name(semantics: str) -> str:
     return TURNOVER_MART if semantics == "intended" else TURNOVER_MART_LITERAL
 
@@ -74,12 +82,14 @@ def days_between(start: dt.date, end: dt.date) -> list[dt.date]:
 
 
 def refresh_turnover(wh: Warehouse, rows: DataFrame, days: list[dt.date], semantics: str, as_of: dt.date) -> int:
+    wh.create_if_absent("dm", turnover_mart_name(semantics), TURNOVER_SCHEMA, "on_date")
     return refresh_periods(
         wh, turnover_mart_name(semantics), rows, "on_date", days, as_of
     )
 
 
 def refresh_f101(wh: Warehouse, rows: DataFrame, months: list[dt.date], semantics: str, as_of: dt.date) -> int:
+    wh.create_if_absent("dm", f101_mart_name(semantics), F101_SCHEMA, "from_date")
     return refresh_periods(
         wh, f101_mart_name(semantics), rows, "from_date", months, as_of
     )

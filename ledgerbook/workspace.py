@@ -137,6 +137,12 @@ class Warehouse:
         """Empty a table, keeping its schema."""
         self.overwrite(layer, name, self.spark.createDataFrame([], schema), partition_by)
 
+    def create_if_absent(self, layer: str, name: str, schema: T.StructType, partition_by: str | None = None) -> None:
+        """Create an empty table with this schema unless the table exists; an
+        existing table is left alone."""
+        if not path_exists(self.spark, self.table_path(layer, name)):
+            self.clear(layer, name, schema, partition_by)
+
     def append(self, layer: str, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.table_path(layer, name))
 
