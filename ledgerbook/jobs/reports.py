@@ -14,7 +14,7 @@ from ledgerbook.operators.broadcast import broadcast_bounded, broadcast_if_small
 from ledgerbook.operators.chunking import MESSAGE_PIECE, chunk_text
 from ledgerbook.plans.detail import Ledger
 from ledgerbook.plans.trial_balance import (
-    months_for_day, months_for_range, position_amounts, trial_balance, _intended_contributions,
+    months_for_day, months_for_range, position_amounts, trial_balance, intended_contributions,
 )
 from ledgerbook.plans.turnover import INTENDED, LITERAL, monthly_turnover, turnover_for_days, zero_fill
 from ledgerbook.schemas import CONVERTED, DAY_SUM
@@ -296,7 +296,7 @@ def account_f101_positions(spark: SparkSession, input_dir: str, d: str | dt.date
     turnover = turnover_for_days(ledger.postings, ledger.accounts, ledger.rates, lo, hi, INTENDED)
     p = position_amounts(ledger.accounts, ledger.chart, ledger.currencies, ledger.rates, ledger.balances,
                          turnover, months)
-    c = _intended_contributions(p)
+    c = intended_contributions(p)
     return c.select(
         "account_rk", "data_actual_date", "chart_start_date", "currency_date", "rate_date",
         "chapter", "ledger_account", F.col("char_type").alias("characteristic"),
