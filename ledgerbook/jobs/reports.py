@@ -335,8 +335,11 @@ def month_end_close(spark: SparkSession, input_dir: str, d: str | dt.date = "201
     from ledgerbook.jobs.load import load_all, stored_ledger
     from ledgerbook.jobs.marts import refresh_f101_months
 
+    from ledgerbook.sinks.marts import create_marts
+
     ledger = Ledger(spark, input_dir)
     wh = Warehouse.for_input(spark, input_dir)
+    create_marts(wh)
     load_all(ledger, wh)
     return refresh_f101_months(spark, stored_ledger(ledger, wh), wh, months_for_day(as_date(d)), INTENDED)
 

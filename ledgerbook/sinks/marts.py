@@ -82,14 +82,12 @@ def days_between(start: dt.date, end: dt.date) -> list[dt.date]:
 
 
 def refresh_turnover(wh: Warehouse, rows: DataFrame, days: list[dt.date], semantics: str, as_of: dt.date) -> int:
-    wh.create_if_absent("dm", turnover_mart_name(semantics), TURNOVER_SCHEMA, "on_date")
     return refresh_periods(
         wh, turnover_mart_name(semantics), rows, "on_date", days, as_of
     )
 
 
 def refresh_f101(wh: Warehouse, rows: DataFrame, months: list[dt.date], semantics: str, as_of: dt.date) -> int:
-    wh.create_if_absent("dm", f101_mart_name(semantics), F101_SCHEMA, "from_date")
     return refresh_periods(
         wh, f101_mart_name(semantics), rows, "from_date", months, as_of
     )
