@@ -154,3 +154,14 @@ def test_turnover_plan_scans_postings_once_with_pushed_filter(spark, data_dir):
     assert plan.count("ft_posting_f.parquet") == 1
     assert "PushedFilters: [IsNotNull(oper_date), EqualTo(oper_date" in plan or "oper_date" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_trial_balance_plan_broadcasts_small_dimensions(spark, data_dir):
+    from ledgerbook.jobs.reports import compute_f101
+    from ledgerbook.plans.trial_balance import months_for_range
+
+    df = compute_f101(Ledger(spark, data_dir), months_for_range(dt.date(2018, 1, 1), dt.date(2018, 3, 31)))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+    for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert node not in plan
