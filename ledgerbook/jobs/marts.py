@@ -19,7 +19,6 @@ from ledgerbook.plans.trial_balance import months_for_day, months_for_range, tri
 from ledgerbook.plans.turnover import INTENDED, LITERAL, turnover_for_days, zero_fill
 from ledgerbook.sinks.marts import (
     clear_marts, days_between, read_f101_mart, read_turnover_mart, refresh_f101, refresh_turnover,
-    turnover_mart_name,
 )
 from ledgerbook.workspace import Warehouse
 
@@ -213,5 +212,5 @@ __all__ = [
     "backfill_account_turnover", "backfill_account_turnover_literal", "zero_fill_turnover",
     "fill_f101_round", "fill_f101_round_literal", "fill_f101_round_literal_on_intended_turnover",
     "fill_f101_round_zero_filled", "backfill_f101_round", "backfill_f101_round_literal",
-    "rebuild_all_marts", "refresh_f101_months", "refresh_turnover_range", "turnover_mart_name",
+    "rebuild_all_marts", "refresh_f101_months", "refresh_turnover_range",
 ]

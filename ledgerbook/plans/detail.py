@@ -94,15 +94,3 @@ class Ledger:
         merged.update(details)
         return Ledger(self.spark, self.input_dir, merged)
 
-
-def load_summary(ledger: Ledger, table: str, loaded: DataFrame) -> DataFrame:
-    """rows_read (repeats included), rows_rejected and rows_loaded (keys in the
-    resulting detail table) of one table's load, as one row."""
-    counts = ledger.cleaned(table).agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count(F.when(~F.col("_ok"), 1)).alias("rows_rejected"),
-    ).withColumn("table_name", F.lit(table))
-    n_loaded = loaded.agg(F.count(F.lit(1)).alias("rows_loaded")).withColumn("table_name", F.lit(table))
-    return counts.join(n_loaded, "table_name").select(
-        "table_name", "rows_read", "rows_rejected", "rows_loaded"
-    )

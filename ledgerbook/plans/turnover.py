@@ -130,10 +130,6 @@ def turnover_for_days(
     return out.select(F.col("oper_date").alias("on_date"), "account_rk", *cols)
 
 
-def turnover_for_day(postings, accounts, rates, day: dt.date, semantics: str = INTENDED, any_version: bool = False) -> DataFrame:
-    return turnover_for_days(postings, accounts, rates, day, day, semantics, any_version)
-
-
 def zero_fill(turnover: DataFrame) -> DataFrame:
     """The manual repair of the literal mart: NULL measures become 0."""
     return turnover.select(

@@ -21,7 +21,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 WAREHOUSE_CONF = "spark.ledgerbook.warehouse"

@@ -8,16 +8,14 @@ import tempfile
 from decimal import Decimal as Dec
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from helpers import norm_rows, spark_rows
 from ledgerbook.jobs import controls, load, marts
 from ledgerbook.jobs.load import read_detail
 from ledgerbook.plans.detail import Ledger
-from ledgerbook.schemas import EXTRACTS, POSTINGS, TURNOVER_SCHEMA
-from ledgerbook.sources.csv_extract import accepted_fields, malformed_lines, read_extract_lines
-from ledgerbook.sources.landing import landing_schema
+from ledgerbook.schemas import BALANCES, POSTINGS, TURNOVER_SCHEMA
+from ledgerbook.sources.csv_extract import accepted_fields, malformed_lines, read_extract_lines, typed_lines
 from ledgerbook.streaming.extracts import merge_batch, start_extract_stream
 from ledgerbook.workspace import Warehouse
 
@@ -146,6 +144,12 @@ def test_csv_extract_round_trip_and_malformed_lines(spark):
     }
     bad = malformed_lines(got).collect()
     assert [(r["row_no"], r["file_name"]) for r in bad] == [(4, "ft_balance_f_1.csv")]
+    typed = {r["row_no"]: r for r in typed_lines(got, BALANCES).collect()}
+    assert typed[1]["balance_out"] == Dec("12.5") and typed[1]["account_rk"] == 100
+    assert typed[1]["on_date"] == "31.12.2017"  # date text is parsed by the load, in either format
+    assert typed[2]["currency_rk"] is None
+    assert typed[5]["balance_out"] is None  # a comma decimal does not parse; the load keeps it NULL
+    assert 4 not in typed
 
 
 def test_turnover_plan_scans_postings_once_with_pushed_filter(spark, data_dir):
