@@ -1,5 +1,6 @@
 """A small ledger worked out by hand: five accounts in one month, two
-currencies (the foreign one changing rate mid-month), six postings."""
+currencies (the foreign one changing rate mid-month), six postings. All
+accounts, rates and postings are made up for the test."""
 
 import datetime as dt
 from decimal import Decimal as Dec

@@ -57,6 +57,7 @@ def test_merge_is_order_independent_and_idempotent(spark):
 
 
 def test_account_line_checks(spark):
+    # Made-up account lines for the test, with odd values.
     rows = [
         (dt.date(2018, 1, 1), dt.date(2018, 1, 31), 1, " 40702810000000000001 ", "A", 643, "643"),
         (dt.date(2018, 1, 1), dt.date(2018, 1, 31), 2, "407028100000000000012", "A", 643, "643"),  # too long
