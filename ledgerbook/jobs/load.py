@@ -78,20 +78,31 @@ def quarantine(wh: Warehouse, table: str, rejects: DataFrame) -> None:
     wh.overwrite("quarantine", table, rejects.select(*QUARANTINE_SCHEMA.names))
 
 
-def _log_load(wh: Warehouse, started: dt.datetime, summary) -> None:
-    """Append one load-log record for a table with start and end times."""
-    finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+def _log_records(wh: Warehouse, entries) -> None:
+    """Append load-log records, one per (summary row, start, end), in one write."""
     rec = wh.spark.createDataFrame(
-        [(wh.run_id, summary["table_name"], None, started, finished, "loaded",
-          summary["rows_read"], summary["rows_rejected"], None, None)],
+        [(wh.run_id, s["table_name"], None, started, finished, "loaded",
+          s["rows_read"], s["rows_rejected"], None, None) for s, started, finished in entries],
         LOAD_LOG_SCHEMA,
     )
     wh.append("logs", "load_log", rec)
 
 
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
 def load_table(ledger: Ledger, wh: Warehouse, table: str) -> tuple[DataFrame, DataFrame]:
-    """Load one extract; returns (detail rows, one-row summary)."""
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    """Load one extract and log it; returns (detail rows, one-row summary)."""
+    detail, row, started, finished = _load(ledger, wh, table)
+    _log_records(wh, [(row, started, finished)])
+    return detail, wh.spark.createDataFrame([tuple(row)], SUMMARY_SCHEMA)
+
+
+def _load(ledger: Ledger, wh: Warehouse, table: str):
+    """Load one extract without logging; returns (detail rows, summary row,
+    start time, end time)."""
+    started = _now()
     cleaned = ledger.cleaned(table)
     rejects = cleaned.where(~F.col("_ok")).select(
         F.lit(table).alias("table_name"), "file_name", "row_no", "reasons"
@@ -105,9 +116,8 @@ def load_table(ledger: Ledger, wh: Warehouse, table: str) -> tuple[DataFrame, Da
     ).withColumn("table_name", F.lit(table))
     loaded = detail.agg(F.count(F.lit(1)).alias("rows_loaded")).withColumn("table_name", F.lit(table))
     row = stats.join(loaded, "table_name").select(*SUMMARY_SCHEMA.names).collect()[0]
-    _log_load(wh, started, row)
     wh.release_staging()
-    return detail, wh.spark.createDataFrame([tuple(row)], SUMMARY_SCHEMA)
+    return detail, row, started, _now()
 
 
 def _load_one(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
@@ -153,13 +163,32 @@ def load_ledger_chart(spark: SparkSession, input_dir: str) -> DataFrame:
     return _load_one(spark, input_dir, "md_ledger_account_s")
 
 
-def load_all(ledger: Ledger, wh: Warehouse) -> DataFrame:
+def load_all(ledger: Ledger, wh: Warehouse, parallel: bool = True) -> DataFrame:
     """Load all six extracts; returns the per-table summary. Fails when a
-    table has no input lines."""
-    rows = []
-    for table in EXTRACTS:
-        _, summary = load_table(ledger, wh, table)
-        rows.extend(summary.collect())  # one row per table
+    table has no input lines.
+
+    The six loads are independent, so they are submitted concurrently from a
+    small thread pool and Spark runs their jobs side by side. Each load gets
+    its own warehouse handle (same folder and run id) so that releasing one
+    table's staging never touches another's."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    def one(table: str):
+        own = Warehouse(wh.spark, wh.root)
+        own.run_id = wh.run_id
+        _, row, started, finished = _load(ledger, own, table)
+        return row, started, finished
+
+    tables = list(EXTRACTS)
+    if parallel:
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            results = list(pool.map(one, tables))
+    else:
+        results = [one(t) for t in tables]
+    # Concurrent appends to one folder would collide, so the six load-log
+    # records are written together once every load has finished.
+    _log_records(wh, results)
+    rows = [r for r, _, _ in results]
     empty = [r["table_name"] for r in rows if r["rows_read"] == 0]
     if empty:
         raise ValueError(f"no input lines for: {', '.join(empty)}")
