@@ -43,7 +43,6 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; name a shared folder for checkpoints"
             )
         root = tempfile.mkdtemp(prefix="ledgerbook-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

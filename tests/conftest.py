@@ -29,10 +29,9 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ledgerbook-test-ckpt-"))
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ledgerbook-test-ckpt-"))
     session.conf.set("spark.ledgerbook.warehouse", tempfile.mkdtemp(prefix="ledgerbook-test-wh-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
