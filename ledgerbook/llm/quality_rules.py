@@ -96,28 +96,25 @@ def measured(docs: DataFrame, text: str = "text", keep: Column | None = None) ->
     word_chars, n_symbols, n_lines, n_dup_lines and n_repeat_words, so input
     columns with these names cannot clash with them."""
     row = F.struct("*") if keep is None else keep
-    split = docs.select(row.alias("row"), text_or_empty(text).alias("body")).withColumn(
-        "figures",
-        let(
-            words(F.col("body")),
-            lambda w: F.struct(
-                F.size(w).cast("long").alias("n_words"),
-                F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
-                repeated_words(w).alias("n_repeat_words"),
-            ),
+    # inline() makes the figures columns of their own, so no later condition computes them again
+    of_words = F.transform(
+        F.array(words(F.col("body"))),
+        lambda w: F.struct(
+            F.size(w).cast("long").alias("n_words"),
+            F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
+            (F.length("body") - F.length(F.regexp_replace("body", f"[{SYMBOLS}]+", ""))).cast("long").alias("n_symbols"),
+            repeated_words(w).alias("n_repeat_words"),
         ),
     )
-    lines = let(
-        F.filter(F.split("body", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")),
+    of_lines = F.transform(
+        F.array(F.filter(F.split("body", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))),
         lambda x: F.struct(
             F.size(x).cast("long").alias("n_lines"),
             (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         ),
     )
-    symbols = F.length("body") - F.length(F.regexp_replace("body", f"[{SYMBOLS}]+", ""))
-    return split.select(
-        "row", "body", "figures.*", symbols.cast("long").alias("n_symbols"), lines.alias("of_lines")
-    ).select("*", "of_lines.*").drop("of_lines")
+    bodies = docs.select(row.alias("row"), text_or_empty(text).alias("body"))
+    return bodies.select("*", F.inline(of_words)).select("*", F.inline(of_lines))
 
 
 def ordered_rules(figures: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 500) -> list[Rule]:
