@@ -45,11 +45,16 @@ class FmIndex:
         self.tree = WaveletTree(text[self.order - 1], size)
         self.text = text
 
-    def search(self, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """For the ``length`` words from each start, the range in ``order`` where they occur."""
+    def repeated(self, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which of the ``length`` words from each start occur more than once, and
+        the range in ``order`` where they do. The search for others ends early."""
+        which = np.arange(len(starts))
         low, high = np.zeros(len(starts), dtype=np.int64), np.full(len(starts), len(self.text))
         for back in reversed(range(length)):
-            word = self.text[starts + back]
+            word = self.text[starts[which] + back]
             low = self.smaller[word] + self.tree.count(word, low)
             high = self.smaller[word] + self.tree.count(word, high)
-        return low, high
+            more = high - low > 1
+            if not more.all():
+                which, low, high = which[more], low[more], high[more]
+        return which, low, high

@@ -57,14 +57,18 @@ def passages(docs: DataFrame) -> DataFrame:
     """(anchor, doc, start, windows, words) of the windows in (doc, body, shared) around shared anchors."""
 
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names, found = ["anchor", "doc", "start", "windows", "words"], []
         for frame in frames:
             for doc, body, shared in zip(frame["doc"], frame["body"], frame["shared"]):
+                if len(found) > 5000:
+                    yield pd.DataFrame(found, columns=names)
+                    found = []
                 words = body.split()
                 keys, first, count = anchored(words)
                 pick = np.isin(keys, shared)
                 rows = zip(keys[pick].tolist(), first[pick].tolist(), count[pick].tolist())
-                found = [(key, doc, a, n, b" ".join(words[a : a + n + WINDOW - 1])) for key, a, n in rows]
-                yield pd.DataFrame(found, columns=["anchor", "doc", "start", "windows", "words"])
+                found += [(key, doc, a, n, b" ".join(words[a : a + n + WINDOW - 1])) for key, a, n in rows]
+        yield pd.DataFrame(found, columns=names)
 
     return docs.mapInPandas(batches, "anchor long, doc long, start int, windows int, words binary")
 
@@ -81,13 +85,12 @@ def earlier_windows(shard: pd.DataFrame) -> pd.DataFrame:
     windows = sizes - WINDOW + 1
     group = np.repeat(np.arange(len(split)), windows)
     offset = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
-    low, high = index.search((ends - sizes - 1)[group] + offset, WINDOW)
+    twice, low, high = index.repeated((ends - sizes - 1)[group] + offset, WINDOW)
     docs = np.append(owner[index.order], np.iinfo(np.int64).max)
-    some, which = np.unique(low, return_inverse=True)
-    until = np.zeros(len(some), dtype=np.int64)
-    until[which] = high
-    least = np.minimum.reduceat(docs, np.stack((some, until), axis=1).ravel())[::2]
-    seen = least[which] < shard["first"].to_numpy()[group]
+    some, at = np.unique(low, return_index=True)
+    least = np.minimum.reduceat(docs, np.stack((some, high[at]), axis=1).ravel())[::2] if len(some) else docs[:0]
+    least = least[np.searchsorted(some, low)]
+    seen = twice[least < shard["first"].to_numpy()[group[twice]]]
     cut = np.split(offset[seen], np.searchsorted(group[seen], np.arange(1, len(split))))
     return pd.DataFrame({"passage": shard["passage"].to_numpy(), "seen": [x.tolist() for x in cut]})
 
