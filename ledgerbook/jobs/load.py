@@ -18,11 +18,12 @@ from pyspark.sql import types as T
 from ledgerbook.operators.merge import merge_into, merge_lines
 from ledgerbook.plans.detail import Ledger
 from ledgerbook.schemas import EXTRACTS, LOAD_LOG_SCHEMA, TableSpec
+from ledgerbook.sources.csv_extract import malformed_lines, read_extract_lines, typed_lines
 from ledgerbook.sources.landing import extract_files
 from ledgerbook.workspace import Warehouse, path_exists
 
 ORDER_STRUCT = T.StructType([
-    T.StructField("file_ts", T.TimestampType()),
+    T.StructField("file_ts", T.TimestampNTZType()),
     T.StructField("file_name", T.StringType()),
     T.StructField("row_no", T.IntegerType()),
 ])
@@ -55,6 +56,19 @@ def read_detail(wh: Warehouse, table: str) -> DataFrame:
     return wh.read("ds", table, stored_schema(spec)).select(*stored_schema(spec).names)
 
 
+def changed_keys(before: DataFrame | None, after: DataFrame, spec: TableSpec) -> tuple[int, int]:
+    """How many keys a load inserts, and for how many a later line replaces values."""
+    replaced = F.col("_first") != F.col("_last")
+    if before is None:
+        counts = after.agg(F.count("*"), F.count_if(replaced))
+    else:
+        old = before.select(*[F.col(k).alias(f"old_{k}") for k in spec.key], F.col("_last").alias("old_last"))
+        both = after.join(old, [F.col(k).eqNullSafe(F.col(f"old_{k}")) for k in spec.key], "left")
+        new = F.col("old_last").isNull()
+        counts = both.agg(F.count_if(new), F.count_if(F.when(new, replaced).otherwise(F.col("_last") != F.col("old_last"))))
+    return tuple(counts.first())
+
+
 def write_detail(wh: Warehouse, table: str, merged: DataFrame) -> DataFrame:
     """Replace a detail table with ``merged``. When the table already exists
     the merged rows were computed from it, so they are staged first."""
@@ -79,29 +93,31 @@ def quarantine(wh: Warehouse, table: str, rejects: DataFrame) -> None:
 
 
 def _log_records(wh: Warehouse, entries) -> None:
-    """Append load-log records, one per (summary row, start, end), in one write."""
+    """Append load-log records, one per (summary row, start, end, changed keys), in one write."""
     rec = wh.spark.createDataFrame(
         [(wh.run_id, s["table_name"], None, started, finished, "loaded",
-          s["rows_read"], s["rows_rejected"], None, None) for s, started, finished in entries],
+          s["rows_read"], s["rows_rejected"], inserted, updated)
+         for s, started, finished, (inserted, updated) in entries],
         LOAD_LOG_SCHEMA,
     )
     wh.append("logs", "load_log", rec)
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def load_table(ledger: Ledger, wh: Warehouse, table: str) -> tuple[DataFrame, DataFrame]:
     """Load one extract and log it; returns (detail rows, one-row summary)."""
-    detail, row, started, finished = _load(ledger, wh, table)
-    _log_records(wh, [(row, started, finished)])
+    detail, *record = _load(ledger, wh, table)
+    row = record[0]
+    _log_records(wh, [record])
     return detail, wh.spark.createDataFrame([tuple(row)], SUMMARY_SCHEMA)
 
 
 def _load(ledger: Ledger, wh: Warehouse, table: str):
     """Load one extract without logging; returns (detail rows, summary row,
-    start time, end time)."""
+    start time, end time, (keys inserted, keys updated))."""
     started = _now()
     cleaned = ledger.cleaned(table)
     rejects = cleaned.where(~F.col("_ok")).select(
@@ -109,7 +125,11 @@ def _load(ledger: Ledger, wh: Warehouse, table: str):
     ).dropDuplicates(["file_name", "row_no"])
     quarantine(wh, table, rejects)
     accepted_lines = cleaned.where(F.col("_ok")).drop("_ok", "reasons")
+    spec = EXTRACTS[table]
+    stored = path_exists(wh.spark, wh.table_path("ds", table))
+    before = wh.stage(read_detail(wh, table).select(*spec.key, "_last")) if stored else None
     detail = write_detail(wh, table, merge_with_stored(wh, table, accepted_lines))
+    changed = changed_keys(before, detail, spec)
     stats = cleaned.agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count(F.when(~F.col("_ok"), 1)).alias("rows_rejected"),
@@ -117,7 +137,7 @@ def _load(ledger: Ledger, wh: Warehouse, table: str):
     loaded = detail.agg(F.count(F.lit(1)).alias("rows_loaded")).withColumn("table_name", F.lit(table))
     row = stats.join(loaded, "table_name").select(*SUMMARY_SCHEMA.names).collect()[0]
     wh.release_staging()
-    return detail, row, started, _now()
+    return detail, row, started, _now(), changed
 
 
 def _load_one(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
@@ -176,8 +196,7 @@ def load_all(ledger: Ledger, wh: Warehouse, parallel: bool = True) -> DataFrame:
     def one(table: str):
         own = Warehouse(wh.spark, wh.root)
         own.run_id = wh.run_id
-        _, row, started, finished = _load(ledger, own, table)
-        return row, started, finished
+        return _load(ledger, own, table)[1:]
 
     tables = list(EXTRACTS)
     if parallel:
@@ -188,7 +207,7 @@ def load_all(ledger: Ledger, wh: Warehouse, parallel: bool = True) -> DataFrame:
     # Concurrent appends to one folder would collide, so the six load-log
     # records are written together once every load has finished.
     _log_records(wh, results)
-    rows = [r for r, _, _ in results]
+    rows = [r[0] for r in results]
     empty = [r["table_name"] for r in rows if r["rows_read"] == 0]
     if empty:
         raise ValueError(f"no input lines for: {', '.join(empty)}")
@@ -207,6 +226,32 @@ def stored_ledger(ledger: Ledger, wh: Warehouse) -> Ledger:
     return ledger.with_details({t: read_detail(wh, t) for t in EXTRACTS})
 
 
+class CsvLedger(Ledger):
+    """A ledger whose extracts are CSV files, one folder per table."""
+
+    def csv_lines(self, table: str) -> DataFrame:
+        return read_extract_lines(self.spark, f"{self.input_dir.rstrip('/')}/{table}", table)
+
+    def lines(self, table: str) -> DataFrame:
+        return typed_lines(self.csv_lines(table), self.spec(table))
+
+
+def load_csv_folder(spark: SparkSession, folder: str) -> Ledger:
+    """Load a folder of CSV extract files into the detail layer.
+
+    Damaged lines are quarantined with their text and reasons under
+    ``damaged``; all others load as landed lines do. A table without files
+    fails the load before anything is written. Returns the stored ledger."""
+    absent = [t for t in EXTRACTS if not path_exists(spark, f"{folder.rstrip('/')}/{t}")]
+    if absent:
+        raise ValueError(f"no extract files found for {', '.join(absent)}")
+    ledger, wh = CsvLedger(spark, folder), Warehouse.for_input(spark, folder)
+    for table in EXTRACTS:
+        wh.overwrite("damaged", table, malformed_lines(ledger.csv_lines(table)))
+    load_all(ledger, wh)
+    return stored_ledger(ledger, wh)
+
+
 # ------------------------------------------------------------------ reports on the load
 
 def validate_extract_rows(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -275,15 +320,15 @@ def load_audit_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     and repeats within the file; also appended to the load log."""
     ledger = Ledger(spark, input_dir)
     wh = Warehouse.for_input(spark, input_dir)
+    started = _now()
     out = None
     for table in EXTRACTS:
         s = file_load_stats(ledger, table)
         out = s if out is None else out.unionByName(s)
     staged = wh.stage(out)
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     wh.append("logs", "load_log", staged.select(
         F.lit(wh.run_id).alias("run_id"), "table_name", "file_name",
-        F.lit(started).cast("timestamp").alias("started"),
+        F.lit(started).alias("started"),
         F.current_timestamp().alias("finished"), F.lit("file").alias("status"),
         "rows_read", "rows_rejected", "keys_inserted", "keys_updated",
     ))

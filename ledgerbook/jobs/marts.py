@@ -78,12 +78,12 @@ def fill_account_turnover_literal(spark: SparkSession, input_dir: str, d: str |
 
 def fill_account_turnover_any_version(spark: SparkSession, input_dir: str, d: str | dt.date = "2018-01-15") -> DataFrame:
     """Daily turnover that also counts account versions begun before the
-    day's month (for monthly account snapshots that started early). It is
-    written to the turnover mart only when that version rule is chosen, so
-    this job returns the rows without replacing the mart's day."""
+    day's month (for monthly account snapshots that started early), and
+    replaces the day in the turnover mart."""
     d = as_date(d)
     ledger = Ledger(spark, input_dir)
-    return compute_turnover(ledger, d, d, INTENDED, any_version=True)
+    wh = Warehouse.for_input(spark, input_dir)
+    return refresh_turnover_range(spark, ledger, wh, d, d, INTENDED, any_version=True)
 
 
 def backfill_account_turnover(spark: SparkSession, input_dir: str, start: str | dt.date = "2017-12-01",

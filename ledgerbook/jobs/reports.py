@@ -111,13 +111,15 @@ def balance_rollforward_check(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     acc = ledger.accounts.select("account_rk", "data_actual_date", "data_actual_end_date", "char_type")
     # Each version is keyed by the months whose last day it covers.
-    acc_m = acc.withColumn(
+    acc_m = acc.where(
+        (F.col("data_actual_end_date") >= F.col("data_actual_date")) & (F.col("data_actual_date") <= F.lit(REPORT_END))
+    ).withColumn(
         "month", F.explode(F.sequence(
             F.trunc("data_actual_date", "month"),
             F.trunc(F.least("data_actual_end_date", F.lit(REPORT_END)), "month"),
             F.expr("INTERVAL 1 MONTH"),
         ))
-    ).where(F.col("data_actual_end_date") >= F.col("data_actual_date")).join(broadcast_bounded(cal), "month").where(
+    ).join(broadcast_bounded(cal), "month").where(
         (F.col("data_actual_date") <= F.col("month_end")) & (F.col("month_end") <= F.col("data_actual_end_date"))
     )
     bal = ledger.balances.select("on_date", "account_rk", "balance_out")
@@ -272,7 +274,8 @@ def f101_semantics_diff(spark: SparkSession, input_dir: str, d: str | dt.date =
     ms = ("balance_in_total", "turn_deb_total", "turn_cre_total", "balance_out_total")
     a = compute_f101(ledger, months, INTENDED).select(*key, *ms)
     b = compute_f101(ledger, months, LITERAL).select(*key, *[F.col(m).alias(f"o_{m}") for m in ms])
-    j = a.join(b, key)
+    # a row without a chapter is compared too
+    j = a.join(b.withColumnsRenamed({k: f"o_{k}" for k in key}), [F.col(k).eqNullSafe(F.col(f"o_{k}")) for k in key])
     z = F.lit(0).cast(CONVERTED)
     diffs = {m: (F.col(m) - F.coalesce(F.col(f"o_{m}"), z)).cast("decimal(35,12)") for m in ms}
     differs = None

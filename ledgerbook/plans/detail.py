@@ -18,12 +18,6 @@ from ledgerbook.schemas import EXTRACTS, TableSpec
 from ledgerbook.sources.landing import read_landed
 
 
-# Dimensions of fixed size (about 40 currencies, a few weeks of rates each,
-# about 60 chart accounts): a job uses them several times, so their merged
-# rows are cached once per ledger.
-SMALL_TABLES = ("md_currency_d", "md_exchange_rate_d", "md_ledger_account_s")
-
-
 class Ledger:
     """Detail tables of one input folder of landed extracts."""
 
@@ -31,7 +25,6 @@ class Ledger:
         self.spark = spark
         self.input_dir = input_dir
         self._overrides = dict(detail_overrides or {})
-        self._small: dict[str, DataFrame] = {}
 
     def spec(self, table: str) -> TableSpec:
         return EXTRACTS[table]
@@ -52,10 +45,6 @@ class Ledger:
         """Detail rows with the line orders they came from (``_first``, ``_last``)."""
         if table in self._overrides:
             return self._overrides[table]
-        if table in SMALL_TABLES:
-            if table not in self._small:
-                self._small[table] = merge_lines(self.accepted_lines(table), self.spec(table)).cache()
-            return self._small[table]
         return merge_lines(self.accepted_lines(table), self.spec(table))
 
     def detail(self, table: str) -> DataFrame:

@@ -23,16 +23,19 @@ def landing_schema(spec: TableSpec) -> T.StructType:
     fields += [
         T.StructField("file_name", T.StringType()),
         T.StructField("row_no", T.IntegerType()),
-        T.StructField("file_ts", T.TimestampType()),
+        T.StructField("file_ts", T.TimestampNTZType()),
     ]
     return T.StructType(fields)
 
 
 def read_landed(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
-    """Read one landed extract table from ``input_dir``."""
+    """Read one landed extract table from ``input_dir``.
+
+    Extract times have no time zone: they only order files, and must compare
+    alike in every session."""
     spec = EXTRACTS[table]
     df = spark.read.parquet(f"{input_dir.rstrip('/')}/{table}.parquet")
-    return df.select(*spec.column_names, *LANDING_COLUMNS)
+    return df.select(*spec.column_names, *LANDING_COLUMNS).withColumn("file_ts", F.col("file_ts").cast("timestamp_ntz"))
 
 
 def extract_files(lines: DataFrame, table: str) -> DataFrame:

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import os
 import tempfile
 import uuid
 
@@ -83,7 +82,8 @@ class Warehouse:
         it named for the input, and reruns update them in place. Without it, a
         job works in a fresh folder under the session's checkpoint folder, so
         one-off runs never see tables left by other runs."""
-        tag = hashlib.sha1(os.path.abspath(input_dir).encode()).hexdigest()[:12]
+        folder, fs = _hadoop_fs(spark, input_dir)
+        tag = hashlib.sha1(fs.makeQualified(folder).toString().encode()).hexdigest()[:12]
         base = spark.conf.get(WAREHOUSE_CONF, None)
         ckpt = checkpoint_root(spark)
         if base:
@@ -94,6 +94,19 @@ class Warehouse:
     def table_path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
+    def _slots(self, layer: str, name: str) -> list[str]:
+        return [f"{self.table_path(layer, name)}/slot-{s}" for s in "ab"]
+
+    def live_path(self, layer: str, name: str) -> str:
+        """Where the rows of a table are: the slot that was completed last, or
+        the table's own folder if it has no complete slot."""
+        done = []
+        for slot in self._slots(layer, name):
+            marker, fs = _hadoop_fs(self.spark, f"{slot}/_SUCCESS")
+            if fs.exists(marker):
+                done.append((fs.getFileStatus(marker).getModificationTime(), slot))
+        return max(done)[1] if done else self.table_path(layer, name)
+
     def checkpoint_path(self, name: str) -> str:
         return f"{self.root}/_checkpoints/{name}"
 
@@ -118,18 +131,23 @@ class Warehouse:
         return self.spark.read.schema(df.schema).parquet(p)
 
     def read(self, layer: str, name: str, schema: T.StructType) -> DataFrame:
-        p = self.table_path(layer, name)
+        p = self.live_path(layer, name)
         if not path_exists(self.spark, p):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(p)
 
     def overwrite(self, layer: str, name: str, df: DataFrame, partition_by: str | None = None) -> None:
-        """Replace a whole table."""
+        """Replace a whole table.
+
+        A table without partitions has two slots. The new rows go to the one
+        that isn't read, so a write that fails leaves the table as it was."""
         if partition_by:
             df = rebalanced(df, partition_by)
             df.write.mode("overwrite").partitionBy(partition_by).parquet(self.table_path(layer, name))
         else:
-            df.write.mode("overwrite").parquet(self.table_path(layer, name))
+            used = self.live_path(layer, name)
+            free = next(s for s in self._slots(layer, name) if s != used)
+            df.write.mode("overwrite").parquet(free)
 
     def clear(self, layer: str, name: str, schema: T.StructType, partition_by: str | None = None) -> None:
         """Empty a table, keeping its schema."""

@@ -140,23 +140,22 @@ def test_csv_extract_round_trip_and_malformed_lines(spark):
         1: ["31.12.2017", "100", "643", "12.5000"],
         2: [" 2018-01-31", "101", None, "0.0000"],
         3: [None, "102", "840", "-1.0000"],
-        5: ["2018-01-31", "104", "810", "7,5"],
     }
-    bad = malformed_lines(got).collect()
-    assert [(r["row_no"], r["file_name"]) for r in bad] == [(4, "ft_balance_f_1.csv")]
+    bad = {r["line"].split(";")[0]: r["reasons"] for r in malformed_lines(got).collect()}
+    assert bad == {"4": ["fields"], "5": ["value:balance_out"]}
     typed = {r["row_no"]: r for r in typed_lines(got, BALANCES).collect()}
     assert typed[1]["balance_out"] == Dec("12.5") and typed[1]["account_rk"] == 100
     assert typed[1]["on_date"] == "31.12.2017"  # date text is parsed by the load, in either format
     assert typed[2]["currency_rk"] is None
-    assert typed[5]["balance_out"] is None  # a comma decimal does not parse; the load keeps it NULL
-    assert 4 not in typed
+    assert set(typed) == {1, 2, 3}
 
 
 def test_turnover_plan_scans_postings_once_with_pushed_filter(spark, data_dir):
-    df = marts.fill_account_turnover_any_version(spark, data_dir)
+    df = marts.compute_turnover(Ledger(spark, data_dir), dt.date(2018, 1, 15), dt.date(2018, 1, 15))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ft_posting_f.parquet") == 1
-    assert "PushedFilters: [IsNotNull(oper_date), EqualTo(oper_date" in plan or "oper_date" in plan
+    pushed = next(x for x in plan.splitlines() if "ft_posting_f.parquet" in x).split("PushedFilters: ")[1]
+    assert "GreaterThanOrEq" in pushed  # the day range, which the plan text cuts short
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
