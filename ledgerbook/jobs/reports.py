@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from ledgerbook.functions.dates import as_date, month_ends_in_range, parse_date_text, py_month_end
 from ledgerbook.operators.broadcast import broadcast_bounded, broadcast_if_small
 from ledgerbook.operators.chunking import MESSAGE_PIECE, chunk_text
+from ledgerbook.operators.intervals import posting_day_range
 from ledgerbook.plans.detail import Ledger
 from ledgerbook.plans.trial_balance import (
     months_for_day, months_for_range, position_amounts, trial_balance, intended_contributions,
 )
 from ledgerbook.plans.turnover import INTENDED, LITERAL, monthly_turnover, turnover_for_days, zero_fill
 from ledgerbook.schemas import CONVERTED, DAY_SUM
-from ledgerbook.sinks.marts import read_message_log, read_turnover_mart, refresh_turnover
-from ledgerbook.workspace import Warehouse
+from ledgerbook.sinks.marts import TURNOVER_MART, read_message_log, read_turnover_mart, refresh_turnover
+from ledgerbook.workspace import Warehouse, path_exists
 
 BUSINESS_START = dt.date(2017, 12, 1)
 BUSINESS_END = dt.date(2018, 3, 31)
@@ -376,19 +377,29 @@ def chunk_log_messages(spark: SparkSession, input_dir: str, size: int = MESSAGE_
 
 
 def turnover_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Per posting day of the business span: credit and debit totals of the
-    loaded postings against the own-currency totals of the turnover mart.
-    A difference shows legs the mart dropped (no account version begun in the
-    month and valid that day) or counted several times (overlapping versions
-    or rate rows)."""
+    """Every posting day's totals against the stored turnover mart, which is
+    filled first if there is none yet."""
+    from ledgerbook.jobs.marts import refresh_turnover_range
+
     ledger = Ledger(spark, input_dir)
-    posted = ledger.postings.where(
-        F.col("oper_date").between(F.lit(BUSINESS_START), F.lit(BUSINESS_END))
-    ).groupBy(F.col("oper_date").alias("on_date")).agg(
+    wh = Warehouse.for_input(spark, input_dir)
+    span = posting_day_range(ledger.accepted_lines("ft_posting_f"))
+    if span and not path_exists(spark, wh.table_path("dm", TURNOVER_MART)):
+        refresh_turnover_range(spark, ledger, wh, *span, INTENDED)
+    return reconcile_turnover(ledger.postings, read_turnover_mart(wh))
+
+
+def reconcile_turnover(postings: DataFrame, turnover: DataFrame) -> DataFrame:
+    """Per day, credit and debit totals of the loaded postings against the
+    own-currency totals of the turnover mart. A difference shows a stale or
+    damaged mart, legs the mart dropped (no account version begun in the month
+    and valid that day) or counted several times (overlapping versions or rate
+    rows)."""
+    posted = postings.groupBy(F.col("oper_date").alias("on_date")).agg(
         F.coalesce(F.sum("credit_amount"), F.lit(0)).cast(DAY_SUM).alias("posted_credit"),
         F.coalesce(F.sum("debet_amount"), F.lit(0)).cast(DAY_SUM).alias("posted_debit"),
     )
-    mart = span_turnover(ledger).groupBy("on_date").agg(
+    mart = turnover.groupBy("on_date").agg(
         F.sum("credit_amount").cast(DAY_SUM).alias("mart_credit"),
         F.sum("debet_amount").cast(DAY_SUM).alias("mart_debit"),
     )

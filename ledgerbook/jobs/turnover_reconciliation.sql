@@ -11,12 +11,11 @@ WITH legs AS (
    AND date_trunc('month', a.data_actual_date) = date_trunc('month', l.oper_date)
   LEFT JOIN ds_rate r ON r.currency_rk = a.currency_rk
    AND l.oper_date BETWEEN r.data_actual_date AND r.data_actual_end_date
-  WHERE l.oper_date BETWEEN DATE '2017-12-01' AND DATE '2018-03-31'
 ), mart AS (
   SELECT oper_date AS on_date, coalesce(sum(c), 0) AS mc, coalesce(sum(d), 0) AS md FROM pairs GROUP BY 1
 ), posted AS (
   SELECT oper_date AS on_date, coalesce(sum(credit_amount), 0) AS pc, coalesce(sum(debet_amount), 0) AS pd
-  FROM ds_posting WHERE oper_date BETWEEN DATE '2017-12-01' AND DATE '2018-03-31' GROUP BY 1
+  FROM ds_posting GROUP BY 1
 )
 SELECT on_date,
        CAST(coalesce(pc, 0) AS DECIMAL(29,4)) AS posted_credit, CAST(coalesce(mc, 0) AS DECIMAL(29,4)) AS mart_credit,

@@ -190,8 +190,9 @@ class Warehouse:
         empty_schema = T.StructType([f for f in staged.schema.fields if f.name != period_col])
         empty = self.spark.createDataFrame([], empty_schema)
         for p in sorted(set(periods) - present):
-            if path_exists(self.spark, path):
-                empty.write.mode("overwrite").parquet(f"{path}/{period_col}={p.isoformat()}")
+            period = f"{path}/{period_col}={p.isoformat()}"
+            if path_exists(self.spark, period):  # else there is nothing to clear
+                empty.write.mode("overwrite").parquet(period)
 
 
 def rebalanced(df: DataFrame, partition_col: str) -> DataFrame:
