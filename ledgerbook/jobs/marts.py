@@ -1,8 +1,8 @@
 """Mart jobs: daily turnover, the monthly trial balance, their backfills and the
 end-to-end month-end chain.
 
-Every job takes the Spark session and the folder of landed extracts, loads the
-detail tables it needs, writes the mart periods it refreshes to the ledger's
+Every job takes the Spark session and the folder of landed extracts, reads the
+stored detail tables (or merges the landed lines if none are stored), writes the mart periods it refreshes to the ledger's
 warehouse and returns those rows as read back from the mart.
 """
 
@@ -14,18 +14,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerbook.functions.dates import as_date, py_month_end
+from ledgerbook.jobs.load import stored_ledger
 from ledgerbook.plans.detail import Ledger
 from ledgerbook.plans.trial_balance import months_for_day, months_for_range, trial_balance
 from ledgerbook.plans.turnover import INTENDED, LITERAL, turnover_for_days, zero_fill
+from ledgerbook.schemas import EXTRACTS
 from ledgerbook.sinks.marts import (
     clear_marts, days_between, read_f101_mart, read_turnover_mart, refresh_f101, refresh_turnover,
 )
-from ledgerbook.workspace import Warehouse
+from ledgerbook.workspace import Warehouse, path_exists
 
 BUSINESS_START = dt.date(2017, 12, 1)
 BUSINESS_END = dt.date(2018, 3, 31)
 
 
+def opened(spark: SparkSession, input_dir: str) -> tuple[Ledger, Warehouse]:
+    """The warehouse of an input folder and its ledger: the stored detail
+    tables if all six have been loaded, else what the landed lines give."""
+    ledger, wh = Ledger(spark, input_dir), Warehouse.for_input(spark, input_dir)
+    loaded = all(path_exists(spark, wh.table_path("ds", t)) for t in EXTRACTS)
+    return (stored_ledger(ledger, wh) if loaded else ledger), wh
+
+
 def _dims(ledger: Ledger) -> dict[str, DataFrame]:
     return {
         "accounts": ledger.accounts,
@@ -62,8 +72,7 @@ def fill_account_turnover(spark: SparkSession, input_dir: str, d: str | dt.date
     roubles (missing or NULL rates count as 1), replacing that day in the
     turnover mart with begin, delete, insert and end audit records."""
     d = as_date(d)
-    ledger = Ledger(spark, input_dir)
-    wh = Warehouse.for_input(spark, input_dir)
+    ledger, wh = opened(spark, input_dir)
     return refresh_turnover_range(spark, ledger, wh, d, d, INTENDED)
 
 
@@ -71,8 +80,7 @@ def fill_account_turnover_literal(spark: SparkSession, input_dir: str, d: str |
     """One day's turnover as the original fill computed it: rouble amounts are
     NULL at a rate of 1 or none, and measures without values are NULL."""
     d = as_date(d)
-    ledger = Ledger(spark, input_dir)
-    wh = Warehouse.for_input(spark, input_dir)
+    ledger, wh = opened(spark, input_dir)
     return refresh_turnover_range(spark, ledger, wh, d, d, LITERAL)
 
 
@@ -81,8 +89,7 @@ def fill_account_turnover_any_version(spark: SparkSession, input_dir: str, d: st
     day's month (for monthly account snapshots that started early), and
     replaces the day in the turnover mart."""
     d = as_date(d)
-    ledger = Ledger(spark, input_dir)
-    wh = Warehouse.for_input(spark, input_dir)
+    ledger, wh = opened(spark, input_dir)
     return refresh_turnover_range(spark, ledger, wh, d, d, INTENDED, any_version=True)
 
 
@@ -90,16 +97,14 @@ def backfill_account_turnover(spark: SparkSession, input_dir: str, start: str |
                               end: str | dt.date = "2018-03-31") -> DataFrame:
     """Refresh the turnover mart for every day of a range in one job; equal to
     the daily fill run for each day, days without legs cleared."""
-    ledger = Ledger(spark, input_dir)
-    wh = Warehouse.for_input(spark, input_dir)
+    ledger, wh = opened(spark, input_dir)
     return refresh_turnover_range(spark, ledger, wh, as_date(start), as_date(end), INTENDED)
 
 
 def backfill_account_turnover_literal(spark: SparkSession, input_dir: str, start: str | dt.date = "2017-12-01",
                                       end: str | dt.date = "2018-03-31") -> DataFrame:
     """Refresh the literal turnover mart for every day of a range."""
-    ledger = Ledger(spark, input_dir)
-    wh = Warehouse.for_input(spark, input_dir)
+    ledger, wh = opened(spark, input_dir)
     return refresh_turnover_range(spark, ledger, wh, as_date(start), as_date(end), LITERAL)
 
 
@@ -108,8 +113,7 @@ def zero_fill_turnover(spark: SparkSession, input_dir: str, start: str | dt.date
     """The manual repair of the literal turnover mart: refresh the range, then
     rewrite its days with NULL measures set to 0."""
     start, end = as_date(start), as_date(end)
-    ledger = Ledger(spark, input_dir)
-    wh = Warehouse.for_input(spark, input_dir)
+    ledger, wh = opened(spark, input_dir)
     literal = refresh_turnover_range(spark, ledger, wh, start, end, LITERAL)
     refresh_turnover(wh, zero_fill(literal), days_between(start, end), LITERAL, end)
     return read_turnover_mart(wh, LITERAL).where(F.col("on_date").between(F.lit(start), F.lit(end)))
@@ -146,8 +150,7 @@ def fill_f101_round(spark: SparkSession, input_dir: str, d: str | dt.date = "201
     """The month's trial balance as of day d: opening balance, debit and credit
     turnover and closing balance per chapter, ledger account and account type,
     in local, foreign and total roubles. Refreshes the month's turnover first."""
-    ledger = Ledger(spark, input_dir)
-    wh = Warehouse.for_input(spark, input_dir)
+    ledger, wh = opened(spark, input_dir)
     return refresh_f101_months(spark, ledger, wh, months_for_day(as_date(d)), INTENDED)
 
 
@@ -155,8 +158,7 @@ def fill_f101_round_literal(spark: SparkSession, input_dir: str, d: str | dt.dat
     """The trial balance as the original report computed it, on the literal
     turnover: opening balances repeated per active day, NULLs propagating and
     credits added to the closing balance of local asset accounts."""
-    ledger = Ledger(spark, input_dir)
-    wh = Warehouse.for_input(spark, input_dir)
+    ledger, wh = opened(spark, input_dir)
     return refresh_f101_months(spark, ledger, wh, months_for_day(as_date(d)), LITERAL)
 
 
@@ -164,8 +166,7 @@ def fill_f101_round_literal_on_intended_turnover(spark: SparkSession, input_dir:
                                                  d: str | dt.date = "2018-01-31") -> DataFrame:
     """The original report logic on corrected turnover, which exposes its
     closing-balance sign error for local asset accounts. Not written to a mart."""
-    ledger = Ledger(spark, input_dir)
-    wh = Warehouse.for_input(spark, input_dir)
+    ledger, wh = opened(spark, input_dir)
     return refresh_f101_months(spark, ledger, wh, months_for_day(as_date(d)), LITERAL,
                                turnover_semantics=INTENDED, write_report=False)
 
@@ -173,8 +174,7 @@ def fill_f101_round_literal_on_intended_turnover(spark: SparkSession, input_dir:
 def fill_f101_round_zero_filled(spark: SparkSession, input_dir: str, d: str | dt.date = "2018-01-31") -> DataFrame:
     """The historical run: literal turnover, the manual zero fill, then the
     literal report."""
-    ledger = Ledger(spark, input_dir)
-    wh = Warehouse.for_input(spark, input_dir)
+    ledger, wh = opened(spark, input_dir)
     return refresh_f101_months(spark, ledger, wh, months_for_day(as_date(d)), LITERAL,
                                zero_filled=True, write_report=False)
 
@@ -183,8 +183,7 @@ def backfill_f101_round(spark: SparkSession, input_dir: str, start: str | dt.dat
                         end: str | dt.date = "2018-03-31") -> DataFrame:
     """Turnover, then the trial balance, for every month meeting the range in
     one job; each month as of its last day within the range."""
-    ledger = Ledger(spark, input_dir)
-    wh = Warehouse.for_input(spark, input_dir)
+    ledger, wh = opened(spark, input_dir)
     return refresh_f101_months(spark, ledger, wh, months_for_range(as_date(start), as_date(end)), INTENDED)
 
 
@@ -192,16 +191,14 @@ def backfill_f101_round_literal(spark: SparkSession, input_dir: str, start: str
                                 end: str | dt.date = "2018-03-31") -> DataFrame:
     """The literal trial balance for every month of the range, after the
     literal turnover of those months."""
-    ledger = Ledger(spark, input_dir)
-    wh = Warehouse.for_input(spark, input_dir)
+    ledger, wh = opened(spark, input_dir)
     return refresh_f101_months(spark, ledger, wh, months_for_range(as_date(start), as_date(end)), LITERAL)
 
 
 def rebuild_all_marts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Empty both marts (schemas kept) and rebuild turnover and trial balances
     for the whole business span; returns the report mart after the rebuild."""
-    ledger = Ledger(spark, input_dir)
-    wh = Warehouse.for_input(spark, input_dir)
+    ledger, wh = opened(spark, input_dir)
     clear_marts(wh)
     refresh_f101_months(spark, ledger, wh, months_for_range(BUSINESS_START, BUSINESS_END), INTENDED)
     return read_f101_mart(wh, INTENDED)

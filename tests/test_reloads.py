@@ -6,7 +6,7 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerbook.jobs import load, views
+from ledgerbook.jobs import load, marts, views
 from ledgerbook.plans.detail import Ledger
 from ledgerbook.schemas import EXTRACTS
 from ledgerbook.workspace import Warehouse
@@ -67,3 +67,21 @@ def test_failed_write_leaves_the_table(spark, tmp_path):
     assert wh.read("ds", "t", ten.schema).count() == 10
     wh.overwrite("ds", "t", wh.read("ds", "t", ten.schema).where("id < 3"))
     assert wh.read("ds", "t", ten.schema).count() == 3
+
+
+def test_marts_read_the_stored_detail_layer(spark, tiny_dir, tmp_path):
+    before, day = spark.conf.get("spark.ledgerbook.warehouse"), dt.date(2018, 1, 15)
+    spark.conf.set("spark.ledgerbook.warehouse", str(tmp_path))
+
+    def merges():
+        turnover = marts.compute_turnover(marts.opened(spark, tiny_dir)[0], day, day)
+        return "max_by" in turnover._jdf.queryExecution().optimizedPlan().toString()
+
+    try:
+        assert merges()
+        landed = sorted(marts.fill_account_turnover(spark, tiny_dir, day).collect())
+        load.load_detail_layer(spark, tiny_dir)
+        assert not merges()
+        assert sorted(marts.fill_account_turnover(spark, tiny_dir, day).collect()) == landed
+    finally:
+        spark.conf.set("spark.ledgerbook.warehouse", before)
