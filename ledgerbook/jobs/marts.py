@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 
 from ledgerbook.functions.dates import as_date, py_month_end
 from ledgerbook.jobs.load import stored_ledger
+from ledgerbook.jobs.views import currency_days
+from ledgerbook.operators.broadcast import broadcast_if_small
+from ledgerbook.plans.daily_balances import balances_by_day
 from ledgerbook.plans.detail import Ledger
 from ledgerbook.plans.trial_balance import months_for_day, months_for_range, trial_balance
 from ledgerbook.plans.turnover import INTENDED, LITERAL, turnover_for_days, zero_fill
-from ledgerbook.schemas import EXTRACTS
+from ledgerbook.schemas import DAILY_BALANCE_SCHEMA, EXTRACTS
 from ledgerbook.sinks.marts import (
-    clear_marts, days_between, read_f101_mart, read_turnover_mart, refresh_f101, refresh_turnover,
+    DAILY_BALANCE_MART, clear_marts, days_between, read_f101_mart, read_turnover_mart, refresh_f101, refresh_periods,
+    refresh_turnover,
 )
 from ledgerbook.workspace import Warehouse, path_exists
 
@@ -119,6 +123,29 @@ def zero_fill_turnover(spark: SparkSession, input_dir: str, start: str | dt.date
     return read_turnover_mart(wh, LITERAL).where(F.col("on_date").between(F.lit(start), F.lit(end)))
 
 
+# ------------------------------------------------------------------ balances
+
+def daily_account_balances(spark: SparkSession, input_dir: str, start: str | dt.date = "2018-01-01",
+                           end: str | dt.date = "2018-03-31") -> DataFrame:
+    """Balance of every account version at the end of every day it is valid on,
+    rolled forward from the last reported balance, in own currency and in
+    roubles (NULL without a single rate that day). Replaces the days of the
+    range in the daily balance mart."""
+    start, end = as_date(start), as_date(end)
+    ledger, wh = opened(spark, input_dir)
+    classes, rates = currency_days(ledger, span=(start, end))
+    day = ["on_date", "currency_rk"]
+    rows = balances_by_day(ledger.postings, ledger.balances, ledger.accounts, start, end)
+    for known in (classes, rates):  # one row per day and currency
+        rows = rows.join(broadcast_if_small(known.withColumnRenamed("oper_date", "on_date")), day, "left")
+    # 23 digits times those of a rate are 38, so the product is exact
+    roubles = F.when(F.col("is_local"), F.col("balance")).otherwise(F.col("balance").cast("decimal(23,4)") * F.col("rate"))
+    rows = rows.withColumn("balance_rub", roubles.cast("decimal(38,12)")).select(*DAILY_BALANCE_SCHEMA.names)
+    refresh_periods(wh, DAILY_BALANCE_MART, rows, "on_date", days_between(start, end), end)
+    mart = wh.read("dm", DAILY_BALANCE_MART, DAILY_BALANCE_SCHEMA).select(*DAILY_BALANCE_SCHEMA.names)
+    return mart.where(F.col("on_date").between(F.lit(start), F.lit(end)))
+
+
 # ------------------------------------------------------------------ trial balance
 
 def _month_span(months: list[tuple[dt.date, dt.date]]) -> tuple[dt.date, dt.date]:
@@ -207,6 +234,7 @@ def rebuild_all_marts(spark: SparkSession, input_dir: str) -> DataFrame:
 __all__ = [
     "fill_account_turnover", "fill_account_turnover_literal", "fill_account_turnover_any_version",
     "backfill_account_turnover", "backfill_account_turnover_literal", "zero_fill_turnover",
+    "daily_account_balances",
     "fill_f101_round", "fill_f101_round_literal", "fill_f101_round_literal_on_intended_turnover",
     "fill_f101_round_zero_filled", "backfill_f101_round", "backfill_f101_round_literal",
     "rebuild_all_marts", "refresh_f101_months", "refresh_turnover_range",

@@ -326,7 +326,7 @@ def incremental_turnover_refresh(spark: SparkSession, input_dir: str,
     if not days:
         return read_turnover_mart(wh).where(F.lit(False))
     rows = turnover_for_days(ledger.postings, ledger.accounts, ledger.rates, days[0], days[-1],
-                             INTENDED, days=touched)
+                             INTENDED, days=days)
     refresh_turnover(wh, rows, days, INTENDED, days[-1])
     new_mark = new_lines.agg(F.max("file_ts").alias("watermark"))
     wh.overwrite("logs", "turnover_watermark", new_mark)

@@ -52,15 +52,14 @@ def turnover_for_days(
     end: dt.date,
     semantics: str = INTENDED,
     any_version: bool = False,
-    days: DataFrame | None = None,
+    days: list[dt.date] | None = None,
 ) -> DataFrame:
-    """Turnover rows for every day in [start, end] (optionally only the days in
-    ``days``, a one-column ``oper_date`` frame), one row per (on_date, account_rk)
-    that has a kept leg."""
+    """Turnover rows for every day in [start, end] (optionally only those in
+    ``days``), one row per (on_date, account_rk) that has a kept leg."""
     _check(semantics)
     p = postings.where(F.col("oper_date").between(F.lit(start), F.lit(end)))
     if days is not None:
-        p = p.join(days.select("oper_date").distinct(), "oper_date", "left_semi")
+        p = p.where(F.col("oper_date").isin(days))  # reaches the scan, also below the merge by key
     legs = posting_legs(p, keep=("oper_date",))
     per_day = legs.groupBy("oper_date", "account_rk").agg(
         F.sum(F.when(F.col("side") == "C", F.col("amount"))).alias("c"),

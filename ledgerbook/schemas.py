@@ -218,6 +218,15 @@ TURNOVER_COLUMNS = (
 )
 TURNOVER_SCHEMA = T.StructType([T.StructField(c, t) for c, t in TURNOVER_COLUMNS])
 
+DAILY_BALANCE_SCHEMA = T.StructType([
+    T.StructField("on_date", D),
+    T.StructField("account_rk", L),
+    T.StructField("version_date", D),
+    T.StructField("anchor_date", D),
+    T.StructField("balance", DAY_SUM),
+    T.StructField("balance_rub", T.DecimalType(38, 12)),
+])
+
 F101_MEASURES = tuple(
     f"{m}_{k}"
     for m in ("balance_in", "turn_deb", "turn_cre", "balance_out")

@@ -22,6 +22,7 @@ TURNOVER_MART = "dm_account_turnover_f"
 TURNOVER_MART_LITERAL = "dm_account_turnover_f_literal"
 F101_MART = "dm_f101_round_f"
 F101_MART_LITERAL = "dm_f101_round_f_literal"
+DAILY_BALANCE_MART = "dm_daily_balance"
 MESSAGE_LOG = "lg_messages"
 
 

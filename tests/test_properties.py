@@ -14,6 +14,7 @@ from helpers import norm_rows, spark_rows
 from ledgerbook.jobs import controls, load, marts
 from ledgerbook.jobs.load import read_detail
 from ledgerbook.plans.detail import Ledger
+from ledgerbook.plans.turnover import turnover_for_days
 from ledgerbook.schemas import BALANCES, POSTINGS, TURNOVER_SCHEMA
 from ledgerbook.sources.csv_extract import accepted_fields, malformed_lines, read_extract_lines, typed_lines
 from ledgerbook.streaming.extracts import merge_batch, start_extract_stream
@@ -159,6 +160,16 @@ def test_turnover_plan_scans_postings_once_with_pushed_filter(spark, data_dir):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_turnover_of_single_days_reads_no_other_day(spark, data_dir):
+    ledger = Ledger(spark, data_dir)
+    days = [dt.date(2018, 1, 3), dt.date(2018, 3, 20)]
+    df = turnover_for_days(ledger.postings, ledger.accounts, ledger.rates, days[0], days[1], days=days)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    scan = next(x for x in plan.splitlines() if "ft_posting_f.parquet" in x)
+    assert "oper_date" in scan.split("DataFilters: ")[1] and " IN (2018-01-03,2018-03-20)" in plan
+    assert {r["on_date"] for r in df.collect()} == set(days)
+
+
 def test_trial_balance_plan_broadcasts_small_dimensions(spark, data_dir):
     from ledgerbook.jobs.reports import compute_f101
     from ledgerbook.plans.trial_balance import months_for_range
