@@ -29,7 +29,7 @@ from ledgerbook.llm.common import staged, text_or_empty
 LENGTH, WINDOWS, LEAST_CUT = 4096, 16, 32
 #: The id that ends every document.
 END = 2
-#: Words whose ids a worker remembers, and partitions whose open windows are merged together.
+#: Words whose ids a task remembers, and partitions whose open windows are merged together.
 REMEMBERED, MERGED = 1_000_000, 64
 #: Texts that are split into words at once.
 TOGETHER = 100
@@ -76,6 +76,10 @@ class WordTokenizer:
                 self.parts.update(zip(new, self.encoded(new)))
         self.words.update((w, b"".join([self.parts[x] for x in parts])) for w, parts in split.items())
 
+    def forget(self) -> None:
+        self.words.clear()
+        self.parts.clear()
+
     def ids(self, texts: list[bytes]) -> list[bytes]:
         """The ids of every text, as unsigned 32-bit little-endian numbers."""
         # what may be a special token keeps its case, so such a text goes to the tokenizer whole
@@ -83,8 +87,7 @@ class WordTokenizer:
         every = set().union(*filter(None, split))
         new = every.difference(self.words)
         if len(self.words) + len(new) > REMEMBERED:
-            self.words.clear()
-            self.parts.clear()
+            self.forget()
             new = every
         self.learn(new)
         return [
@@ -184,6 +187,7 @@ def pack_documents(docs: DataFrame, text: str = "text", key: str = "doc_id", tok
         )
         for frame in rows(packed(documents), TaskContext.get().partitionId() << 32):
             yield frame.astype({"doc_id": "Int64"})
+        words.forget()  # the worker lives on, and later stages need its memory
 
     def merge(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["sequence_id", "offset"])
