@@ -19,16 +19,17 @@ from pyspark.sql import functions as F
 
 from ledgerbook.llm.common import components, staged, text_or_empty
 
-#: Lines under this length are too common to tell a copy; they always stay.
+#: Lines under this length repeat only lines that equal them: one edit may change all they say.
 LEAST_CHARS = 20
 #: Up to so many lines with a common segment are compared with each other.
 COMPARED = 32
 
-LINES = "filter(transform(split(body, '\\n'), (x, i) -> struct(i as line_no, x as line)), x -> length(x.line) >= {})"
+LINES = r"""filter(transform(split(body, '\n'), (x, i) -> struct(i as line_no, x as line)),
+    x -> length(x.line) >= {} or x.line rlike '[^\\x20\\x09-\\x0D]')"""
 
 
-def long_lines(docs: DataFrame, text: str, key: str, least: int = LEAST_CHARS) -> DataFrame:
-    """(doc, line_no, line, digest) of all lines that are long enough. Lines are numbered from 0."""
+def filled_lines(docs: DataFrame, text: str, key: str, least: int = LEAST_CHARS) -> DataFrame:
+    """(doc, line_no, line, digest) of all lines but blank ones under ``least`` signs. Lines are numbered from 0."""
     bodies = docs.select(F.col(key).alias("doc"), text_or_empty(text).alias("body"))
     lines = bodies.select("doc", F.explode(F.expr(LINES.format(least))).alias("x")).select("doc", "x.*")
     return lines.withColumn("digest", F.unhex(F.md5("line")))
@@ -112,9 +113,10 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", lea
     an array of (line_no, first_doc, first_line_no), by line_no.
 
     Lines that a chain of single edits joins are one class; its first line by
-    document and number stays, nulls first. Lines under ``least`` signs count as
-    unique. Rows that share a key count as one document."""
-    lines = long_lines(docs, text, key, least)
+    document and number stays, nulls first. Lines under ``least`` signs repeat
+    only equal lines, and blank ones among them always stay. Rows that share a key
+    count as one document."""
+    lines = filled_lines(docs, text, key, least)
     length = F.length("line")
     segments = F.transform(
         windows(length),
@@ -122,7 +124,7 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", lea
                            parts(F.col("line"), length, w["low"], w["high"], w["short"]).alias("part")),
     )
     distinct = staged(
-        lines.select("digest", F.struct("doc", "line_no").alias("at"), length.alias("length"), segments.alias("segments"))
+        lines.select("digest", F.struct("doc", "line_no").alias("at"), length.alias("length"), F.when(length >= least, segments).alias("segments"))
         .groupBy("digest")
         .agg(F.min("at").alias("first"), F.count("*").alias("n"), F.first("length").alias("length"), F.first("segments").alias("segments"))
     )
