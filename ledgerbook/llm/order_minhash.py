@@ -1,9 +1,10 @@
 """Fingerprints whose likeness follows the edit distance of texts.
 
-The k-mers of a text (here of two words) are numbered by occurrence and ordered
-by hash, then number. The hash deals them to bins; of each bin the smallest two
-are kept, put back in the order of the text, and hashed together. So moving a
-passage changes a fingerprint, which a comparison of sets of k-mers wouldn't see.
+The k-mers of a text (here of two words) are numbered by occurrence, and each is
+hashed together with its number. The hash deals them to bins; of each bin the
+smallest two are kept, put back in the order of the text, and hashed together. So
+moving or repeating a passage changes a fingerprint, which a comparison of sets of
+k-mers wouldn't see.
 """
 
 from __future__ import annotations
@@ -27,13 +28,32 @@ def fingerprint(text: Column) -> Column:
     def sketch(tokens: Column) -> Column:
         n = F.size(tokens)
 
-        def key(i: Column) -> Column:
+        def key(i: Column, *number: Column) -> Column:
             # 63 bits of hash, of which the lowest digits give way to the position
-            h = F.shiftrightunsigned(F.xxhash64(*[F.get(tokens, i + k) for k in range(SIZE)]), 1)
+            h = F.shiftrightunsigned(F.xxhash64(*[F.get(tokens, i + k) for k in range(SIZE)], *number), 1)
             return h - F.pmod(h, n) + i
 
-        keys = F.sort_array(F.transform(F.sequence(F.lit(0), F.greatest(n - SIZE, F.lit(0))), key))
-        return F.when(n > 0, let(keys, lambda k: let(smallest(k), lambda s: digits(s, n)))).otherwise("0" * BINS * DIGITS)
+        def numbered(keys: Column) -> Column:
+            # equal k-mers are neighbours, in the order of the text; the first keeps its key
+            def mer(x: Column) -> Column:
+                return x - F.pmod(x, n)
+
+            def run(start: Column, end: Column) -> Column:
+                again = lambda x, j: F.when(j == 0, x).otherwise(key(F.pmod(x, n).cast("int"), j))
+                return F.transform(F.slice(keys, start + 1, end - start), again)
+
+            places = F.sequence(F.lit(0), F.size(keys) - 1)
+            starts = F.filter(places, lambda j: (j == 0) | (mer(F.get(keys, j)) != mer(F.get(keys, j - 1))))
+
+            def renumbered(s: Column) -> Column:
+                runs = F.transform(s, lambda a, i: run(a, F.coalesce(F.get(s, i + 1), F.size(keys))))
+                return F.when(F.size(s) == F.size(keys), keys).otherwise(F.sort_array(F.flatten(runs)))
+
+            return let(starts, renumbered)
+
+        keys = F.sort_array(F.transform(F.sequence(F.lit(0), F.greatest(n - SIZE, F.lit(0))), lambda i: key(i)))
+        sketched = let(keys, lambda k: let(numbered(k), lambda m: let(smallest(m), lambda s: digits(s, n))))
+        return F.when(n > 0, sketched).otherwise("0" * BINS * DIGITS)
 
     def bin_of(x: Column) -> Column:
         return F.shiftright(x, 63 - (BINS.bit_length() - 1))
