@@ -4,13 +4,15 @@ A window of 50 words is a repeat if a document with a smaller id has it too. Of
 the short word sequences in a window, the one with the smallest hash is its
 anchor; equal windows have equal anchors. So the windows around anchors that
 only one document has are done, and the rest, with as much text as they cover,
-goes to shards by anchor. A shard indexes each distinct passage once (a
+goes to shards by anchor. Where very many different passages share an anchor, as
+around a common phrase, longer anchors divide their windows. A shard indexes each distinct passage once (a
 compressed FM-index) and searches its windows by backward search.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -21,21 +23,21 @@ from xxhash import xxh64_intdigest
 from ledgerbook.llm.common import staged, text_or_empty
 from ledgerbook.llm.fm_index import FmIndex
 
-#: Words of a window and of an anchor; distinct passages that a shard indexes.
+#: Words of a window and of an anchor; distinct passages that a shard indexes, and most that one anchor may have.
 WINDOW, ANCHOR, SHARD = 50, 8, 8000
 
 
-def anchored(words: list[bytes], window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows with one anchor: hash of the anchor, first window, and number of windows."""
+def anchored(words: list[bytes], window: int = WINDOW, size: int = ANCHOR) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows with one anchor of ``size`` words: hash of the anchor, first window, and number of windows."""
     if len(words) < window:
         return (np.empty(0, dtype=np.int64),) * 3
     hashes = np.array([xxh64_intdigest(w) for w in words], dtype=np.uint64)
-    count = len(words) - ANCHOR + 1
+    count = len(words) - size + 1
     mers = np.zeros(count, dtype=np.uint64)
-    for k in range(ANCHOR):
+    for k in range(size):
         mers = (mers ^ hashes[k : k + count]) * np.uint64(0x9E3779B97F4A7C15)
         mers ^= mers >> np.uint64(29)
-    inside = np.lib.stride_tricks.sliding_window_view(mers, window - ANCHOR + 1)
+    inside = np.lib.stride_tricks.sliding_window_view(mers, window - size + 1)
     at = np.concatenate([inside[i : i + 65536].argmin(axis=1) + np.arange(i, min(i + 65536, len(inside))) for i in range(0, len(inside), 65536)])
     first = np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1])))
     return mers[at[first]].view(np.int64), first, np.diff(np.append(first, len(at)))
@@ -73,6 +75,44 @@ def passages(docs: DataFrame) -> DataFrame:
     return docs.mapInPandas(batches, "anchor long, doc long, start int, windows int, words binary")
 
 
+def divided(found: DataFrame, size: int) -> DataFrame:
+    """The windows of passages (doc, start, words) around anchors of ``size`` words that several documents have."""
+
+    def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names, rows = ["anchor", "doc", "start", "windows", "words"], []
+        for frame in frames:
+            for doc, start, text in zip(frame["doc"], frame["start"], frame["words"]):
+                if len(rows) > 5000:
+                    yield pd.DataFrame(rows, columns=names)
+                    rows = []
+                words = text.split()
+                runs = zip(*[x.tolist() for x in anchored(words, size=size)])
+                rows += [(key, doc, start + a, n, b" ".join(words[a : a + n + WINDOW - 1])) for key, a, n in runs]
+        yield pd.DataFrame(rows, columns=names)
+
+    parts = found.select("doc", "start", "words").mapInPandas(batches, "anchor long, doc long, start int, windows int, words binary")
+    parts = staged(parts.withColumn("passage", F.unhex(F.md5("words"))))
+    shared = parts.groupBy("anchor").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b").select("anchor")
+    return staged(parts.join(shared, "anchor", "left_semi"))
+
+
+def spread(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``found`` and its distinct passages (anchor, passage, first, words), so that no anchor has over ``SHARD`` of these.
+
+    Equal windows have equal anchors of every length, so they stay together. An
+    anchor as long as a window has one passage only, so this ends."""
+    size, all_found, all_distinct = ANCHOR, [], []
+    while True:
+        distinct = staged(found.groupBy("anchor", "passage").agg(F.min("doc").alias("first"), F.first("words").alias("words")))
+        crowded = staged(distinct.groupBy("anchor").count().where(F.col("count") > SHARD).select("anchor"))
+        if size == WINDOW or crowded.isEmpty():
+            return reduce(DataFrame.unionByName, [*all_found, found]), reduce(DataFrame.unionByName, [*all_distinct, distinct])
+        all_found.append(found.join(crowded, "anchor", "left_anti"))
+        all_distinct.append(distinct.join(crowded, "anchor", "left_anti"))
+        size = min(2 * size, WINDOW)
+        found = divided(found.join(crowded, "anchor", "left_semi"), size)
+
+
 def earlier_windows(shard: pd.DataFrame) -> pd.DataFrame:
     """(anchor, words, seen) for distinct passages with the smallest document ``first``
     that has each: ``seen`` are the windows that a smaller document than that has."""
@@ -102,7 +142,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     shared = held.groupBy("anchor").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b").select("anchor")
     of_doc = held.join(shared, "anchor").groupBy("doc").agg(F.collect_set("anchor").alias("shared"))
     found = staged(passages(docs.join(of_doc, "doc")).withColumn("passage", F.unhex(F.md5("words"))))
-    distinct = staged(found.groupBy("anchor", "passage").agg(F.min("doc").alias("first"), F.first("words").alias("words")))
+    found, distinct = spread(found)
     shards = distinct.count() // SHARD + 1
     seen = distinct.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards))).applyInPandas(earlier_windows, "passage binary, seen array<int>")
     # whoever isn't the first to have a passage repeats all of it
