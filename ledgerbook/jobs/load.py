@@ -1,39 +1,29 @@
 """Load jobs: landed extract lines into the typed, keyed detail layer.
 
 Each table load cleans and validates its lines, quarantines the rejects with
-their reasons, merges the accepted lines with the rows already stored (the
-latest line of a key wins; a key once loaded is never deleted), stages the
-merged table and then replaces the stored one, and appends a load-log record.
-Rerunning a load on the same input leaves every table unchanged.
+their text and reasons, merges the accepted lines with the rows already stored
+(the latest line of a key wins; a key once loaded is never deleted), and logs
+what it did, per table and per file. Extracts are read once per load. Rerunning
+a load on the same input leaves every table unchanged.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerbook.operators.merge import merge_into, merge_lines
 from ledgerbook.plans.detail import Ledger
-from ledgerbook.schemas import EXTRACTS, LOAD_LOG_SCHEMA, TableSpec
-from ledgerbook.sources.csv_extract import malformed_lines, read_extract_lines, typed_lines
+from ledgerbook.schemas import EXTRACTS, LOAD_LOG_SCHEMA
+from ledgerbook.sinks.details import apply_lines, loaded_files, read_detail
+from ledgerbook.sources.csv_extract import checked_lines, read_extract_lines, typed_lines
+from ledgerbook.sources.extract_files import find_files
 from ledgerbook.sources.landing import extract_files
-from ledgerbook.workspace import Warehouse, path_exists
-
-ORDER_STRUCT = T.StructType([
-    T.StructField("file_ts", T.TimestampNTZType()),
-    T.StructField("file_name", T.StringType()),
-    T.StructField("row_no", T.IntegerType()),
-])
-
-QUARANTINE_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()),
-    T.StructField("file_name", T.StringType()),
-    T.StructField("row_no", T.IntegerType()),
-    T.StructField("reasons", T.ArrayType(T.StringType())),
-])
+from ledgerbook.workspace import Warehouse
 
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -43,61 +33,11 @@ SUMMARY_SCHEMA = T.StructType([
 ])
 
 
-def stored_schema(spec: TableSpec) -> T.StructType:
-    return T.StructType(
-        [T.StructField(c, t) for c, t in spec.columns]
-        + [T.StructField("_first", ORDER_STRUCT), T.StructField("_last", ORDER_STRUCT)]
-    )
-
-
-def read_detail(wh: Warehouse, table: str) -> DataFrame:
-    """A stored detail table with its line orders (empty if never loaded)."""
-    spec = EXTRACTS[table]
-    return wh.read("ds", table, stored_schema(spec)).select(*stored_schema(spec).names)
-
-
-def changed_keys(before: DataFrame | None, after: DataFrame, spec: TableSpec) -> tuple[int, int]:
-    """How many keys a load inserts, and for how many a later line replaces values."""
-    replaced = F.col("_first") != F.col("_last")
-    if before is None:
-        counts = after.agg(F.count("*"), F.count_if(replaced))
-    else:
-        old = before.select(*[F.col(k).alias(f"old_{k}") for k in spec.key], F.col("_last").alias("old_last"))
-        both = after.join(old, [F.col(k).eqNullSafe(F.col(f"old_{k}")) for k in spec.key], "left")
-        new = F.col("old_last").isNull()
-        counts = both.agg(F.count_if(new), F.count_if(F.when(new, replaced).otherwise(F.col("_last") != F.col("old_last"))))
-    return tuple(counts.first())
-
-
-def write_detail(wh: Warehouse, table: str, merged: DataFrame) -> DataFrame:
-    """Replace a detail table with ``merged``. When the table already exists
-    the merged rows were computed from it, so they are staged first."""
-    spec = EXTRACTS[table]
-    rows = merged.select(*stored_schema(spec).names)
-    if path_exists(wh.spark, wh.table_path("ds", table)):
-        rows = wh.stage(rows)
-    wh.overwrite("ds", table, rows, spec.partition_by)
-    return read_detail(wh, table)
-
-
-def merge_with_stored(wh: Warehouse, table: str, accepted_lines: DataFrame) -> DataFrame:
-    spec = EXTRACTS[table]
-    if path_exists(wh.spark, wh.table_path("ds", table)):
-        return merge_into(read_detail(wh, table), accepted_lines, spec)
-    return merge_lines(accepted_lines, spec)
-
-
-def quarantine(wh: Warehouse, table: str, rejects: DataFrame) -> None:
-    """Replace the table's quarantined lines (the load reads the whole extract)."""
-    wh.overwrite("quarantine", table, rejects.select(*QUARANTINE_SCHEMA.names))
-
-
 def _log_records(wh: Warehouse, entries) -> None:
-    """Append load-log records, one per (summary row, start, end, changed keys), in one write."""
+    """Append load-log records, one per (summary row, start, end, what was applied), in one write."""
     rec = wh.spark.createDataFrame(
-        [(wh.run_id, s["table_name"], None, started, finished, "loaded",
-          s["rows_read"], s["rows_rejected"], inserted, updated)
-         for s, started, finished, (inserted, updated) in entries],
+        [(wh.run_id, table, None, started, finished, "loaded", done.read, done.rejected, done.inserted, done.updated)
+         for (table, *_), started, finished, done in entries],
         LOAD_LOG_SCHEMA,
     )
     wh.append("logs", "load_log", rec)
@@ -110,34 +50,17 @@ def _now() -> dt.datetime:
 def load_table(ledger: Ledger, wh: Warehouse, table: str) -> tuple[DataFrame, DataFrame]:
     """Load one extract and log it; returns (detail rows, one-row summary)."""
     detail, *record = _load(ledger, wh, table)
-    row = record[0]
     _log_records(wh, [record])
-    return detail, wh.spark.createDataFrame([tuple(row)], SUMMARY_SCHEMA)
+    return detail, wh.spark.createDataFrame([record[0]], SUMMARY_SCHEMA)
 
 
-def _load(ledger: Ledger, wh: Warehouse, table: str):
+def _load(ledger: Ledger, wh: Warehouse, table: str, sizes: DataFrame | None = None):
     """Load one extract without logging; returns (detail rows, summary row,
-    start time, end time, (keys inserted, keys updated))."""
+    start time, end time, what was applied)."""
     started = _now()
-    cleaned = ledger.cleaned(table)
-    rejects = cleaned.where(~F.col("_ok")).select(
-        F.lit(table).alias("table_name"), "file_name", "row_no", "reasons"
-    ).dropDuplicates(["file_name", "row_no"])
-    quarantine(wh, table, rejects)
-    accepted_lines = cleaned.where(F.col("_ok")).drop("_ok", "reasons")
-    spec = EXTRACTS[table]
-    stored = path_exists(wh.spark, wh.table_path("ds", table))
-    before = wh.stage(read_detail(wh, table).select(*spec.key, "_last")) if stored else None
-    detail = write_detail(wh, table, merge_with_stored(wh, table, accepted_lines))
-    changed = changed_keys(before, detail, spec)
-    stats = cleaned.agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count(F.when(~F.col("_ok"), 1)).alias("rows_rejected"),
-    ).withColumn("table_name", F.lit(table))
-    loaded = detail.agg(F.count(F.lit(1)).alias("rows_loaded")).withColumn("table_name", F.lit(table))
-    row = stats.join(loaded, "table_name").select(*SUMMARY_SCHEMA.names).collect()[0]
-    wh.release_staging()
-    return detail, row, started, _now(), changed
+    done = apply_lines(wh, table, ledger.checked(table), sizes)
+    detail = read_detail(wh, table)
+    return detail, (table, done.read, done.rejected, detail.count()), started, _now(), done
 
 
 def _load_one(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
@@ -183,6 +106,12 @@ def load_ledger_chart(spark: SparkSession, input_dir: str) -> DataFrame:
     return _load_one(spark, input_dir, "md_ledger_account_s")
 
 
+def _each(tables: list[str], load: Callable[[str], tuple], parallel: bool = True) -> list[tuple]:
+    """The results of loading each table, side by side."""
+    with ThreadPoolExecutor(max_workers=len(tables) if parallel else 1) as pool:
+        return list(pool.map(load, tables))
+
+
 def load_all(ledger: Ledger, wh: Warehouse, parallel: bool = True) -> DataFrame:
     """Load all six extracts; returns the per-table summary. Fails when a
     table has no input lines.
@@ -191,27 +120,17 @@ def load_all(ledger: Ledger, wh: Warehouse, parallel: bool = True) -> DataFrame:
     small thread pool and Spark runs their jobs side by side. Each load gets
     its own warehouse handle (same folder and run id) so that releasing one
     table's staging never touches another's."""
-    from concurrent.futures import ThreadPoolExecutor
-
     def one(table: str):
-        own = Warehouse(wh.spark, wh.root)
-        own.run_id = wh.run_id
-        return _load(ledger, own, table)[1:]
-
-    tables = list(EXTRACTS)
-    if parallel:
-        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-            results = list(pool.map(one, tables))
-    else:
-        results = [one(t) for t in tables]
+        return _load(ledger, wh.handle(), table)[1:]
+
+    results = _each(list(EXTRACTS), one, parallel)
     # Concurrent appends to one folder would collide, so the six load-log
     # records are written together once every load has finished.
     _log_records(wh, results)
     rows = [r[0] for r in results]
-    empty = [r["table_name"] for r in rows if r["rows_read"] == 0]
-    if empty:
+    if empty := [table for table, read, *_ in rows if not read]:
         raise ValueError(f"no input lines for: {', '.join(empty)}")
-    return ledger.spark.createDataFrame([tuple(r) for r in rows], SUMMARY_SCHEMA)
+    return ledger.spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 
 def load_detail_layer(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -227,28 +146,53 @@ def stored_ledger(ledger: Ledger, wh: Warehouse) -> Ledger:
 
 
 class CsvLedger(Ledger):
-    """A ledger whose extracts are CSV files, one folder per table."""
+    """A ledger whose extracts are CSV files; ``paths`` names those of each table."""
+
+    def __init__(self, spark: SparkSession, folder: str, paths: dict[str, list[str]]):
+        super().__init__(spark, folder)
+        self.paths = paths
 
     def csv_lines(self, table: str) -> DataFrame:
-        return read_extract_lines(self.spark, f"{self.input_dir.rstrip('/')}/{table}", table)
+        return read_extract_lines(self.spark, self.paths[table], table)
 
     def lines(self, table: str) -> DataFrame:
         return typed_lines(self.csv_lines(table), self.spec(table))
 
+    def checked(self, table: str) -> DataFrame:
+        return checked_lines(self.csv_lines(table), self.spec(table))
 
-def load_csv_folder(spark: SparkSession, folder: str) -> Ledger:
-    """Load a folder of CSV extract files into the detail layer.
 
-    Damaged lines are quarantined with their text and reasons under
-    ``damaged``; all others load as landed lines do. A table without files
-    fails the load before anything is written. Returns the stored ledger."""
-    absent = [t for t in EXTRACTS if not path_exists(spark, f"{folder.rstrip('/')}/{t}")]
-    if absent:
-        raise ValueError(f"no extract files found for {', '.join(absent)}")
-    ledger, wh = CsvLedger(spark, folder), Warehouse.for_input(spark, folder)
+def changed_files(wh: Warehouse, found: DataFrame) -> DataFrame:
+    """The files of ``found`` that are new, or whose time or size differs from when they were last loaded."""
+    known = None
     for table in EXTRACTS:
-        wh.overwrite("damaged", table, malformed_lines(ledger.csv_lines(table)))
-    load_all(ledger, wh)
+        files = loaded_files(wh, table).groupBy("file_name").agg(F.max_by(F.struct("file_ts", "size"), "loaded").alias("was"))
+        known = files if known is None else known.unionByName(files)
+    joined = found.join(known, "file_name", "left")
+    same = (F.col("was.file_ts") == F.col("file_ts")) & (F.col("was.size") == F.col("size"))
+    return joined.where(~F.coalesce(same, F.lit(False))).drop("was")
+
+
+def load_csv_folder(spark: SparkSession, folder: str, wh: Warehouse | None = None) -> Ledger:
+    """Load a folder of CSV extract files into the detail layer; returns the stored ledger.
+
+    Only files that are new or were edited since the last load are read. An
+    edited line replaces its own earlier text, while later lines of its key
+    still win; after an edit that changes a key, the old key stays. Lines that
+    can't be loaded are quarantined with their text and reasons. A table without
+    files fails the load by name before anything is written."""
+    wh = wh or Warehouse.for_input(spark, folder)
+    found = wh.handle().stage(changed_files(wh, find_files(spark, folder)))
+    # The driver lists the files of every scan anyway; these are their names.
+    paths = {r["table_name"]: r["paths"] for r in found.groupBy("table_name").agg(F.sort_array(F.collect_list("path")).alias("paths")).collect()}
+    ledger = CsvLedger(spark, folder, paths)
+
+    def one(table: str):
+        sizes = found.where(F.col("table_name") == table).select("file_name", "file_ts", "size")
+        return _load(ledger, wh.handle(), table, sizes)[1:]
+
+    if paths:
+        _log_records(wh, _each(list(paths), one))
     return stored_ledger(ledger, wh)
 
 

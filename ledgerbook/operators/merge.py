@@ -7,17 +7,20 @@ columns that keep their first loaded value, the order of that first line
 table as merging all lines at once, in any arrival order, and replaying a
 batch changes nothing.
 
-The merge is one hash aggregate with ``max_by``/``min_by``. Spark computes it
-in two phases (per-partition partial results, then a final merge after the
-shuffle), so repeated keys and copies collapse before they cross the network
-and a hot key never gathers its raw lines in one task.
+Both merges are aggregates that Spark computes in two phases, so repeated keys
+and copies collapse before they cross the network and a hot key never gathers
+its raw lines in one task. :func:`merge_lines` compares orders as they are and
+needs nothing but the lines. :func:`merge_into`, which the loads use, numbers the
+files first. File and line number then fit one ``long``, and for tables of
+numbers and dates the aggregate hashes instead of sorting.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerbook.operators.broadcast import broadcast_if_small
 from ledgerbook.schemas import LINE_ORDER, TableSpec
 
 ORDER_FIELDS = LINE_ORDER
@@ -65,6 +68,55 @@ def merge_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     return merge_latest(as_merge_input(lines, spec), spec)
 
 
-def merge_into(stored: DataFrame, lines: DataFrame, spec: TableSpec) -> DataFrame:
-    """Merge new accepted lines into stored detail rows (with orders)."""
-    return merge_latest(stored.unionByName(as_merge_input(lines, spec)), spec)
+def line_files(lines: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """(file_ts, file_name, file_no): the files that lines and stored rows come from,
+    numbered in the order the load applies them."""
+    names = lines.select("file_ts", "file_name")
+    for order in ("_first", "_last") if stored is not None else ():
+        names = names.union(stored.select(f"{order}.file_ts", f"{order}.file_name"))
+    # One row per file, so a single ordered partition is cheap.
+    order = Window.orderBy("file_ts", "file_name")
+    return names.distinct().withColumn("file_no", F.row_number().over(order).cast("long"))
+
+
+def _placed(rows: DataFrame, files: DataFrame, name: str, order: Column, newer: int) -> DataFrame:
+    """Add ``name``: file number, line number and ``newer`` in one long. ``newer`` decides between two texts of one line."""
+    numbers = files.select(F.struct("file_ts", "file_name").alias("_file"), "file_no")
+    joined = rows.withColumn("_o", order).join(numbers, F.struct("_o.file_ts", "_o.file_name") == F.col("_file"))
+    place = F.shiftleft("file_no", 32) + F.shiftleft(F.col("_o.row_no").cast("long"), 1) + F.lit(newer)
+    return joined.withColumn(name, place).drop("_o", "_file", "file_no")
+
+
+def _named(rows: DataFrame, files: DataFrame, name: str, place: str) -> DataFrame:
+    """Replace a packed order by the struct it stands for."""
+    numbers = files.select(F.col("file_no").alias("_no"), "file_ts", "file_name")
+    joined = rows.join(numbers, F.shiftright(place, 32) == F.col("_no"))
+    line = F.shiftright(F.col(place).bitwiseAND(F.lit((1 << 32) - 1)), 1).cast("int")
+    return joined.withColumn(name, F.struct("file_ts", "file_name", line.alias("row_no"))).drop("_no", "file_ts", "file_name", place)
+
+
+def merge_into(stored: DataFrame | None, lines: DataFrame, spec: TableSpec, files: DataFrame | None = None) -> DataFrame:
+    """Merge new accepted lines into stored detail rows (with orders).
+
+    A line that was edited since it was stored replaces its own earlier text.
+    Adds ``_inserted`` (the key is new) and ``_updated`` (a later line or text
+    replaced a value of the key). ``files`` are those of :func:`line_files`."""
+    files = broadcast_if_small(line_files(lines, stored) if files is None else files)
+    names, values = spec.column_names, F.xxhash64(*spec.value_columns)
+    new = _placed(lines, files, "_l", line_order(), 1).withColumn("_f", F.col("_l") - 1)
+    rows = new.select(*names, "_f", "_l", F.lit(None).cast("long").alias("_old"), F.lit(None).cast("long").alias("_hash"))
+    if stored is not None:
+        old = _placed(_placed(stored, files, "_l", F.col("_last"), 0), files, "_f", F.col("_first"), 1)
+        rows = rows.unionByName(old.select(*names, "_f", "_l", F.col("_l").alias("_old"), values.alias("_hash")))
+    merged = rows.groupBy(*spec.key).agg(
+        *[F.min_by(c, "_f").alias(c) if c in spec.keep_first else F.max_by(c, "_l").alias(c) for c in spec.value_columns],
+        F.min("_f").alias("_f"), F.max("_l").alias("_l"), F.max("_old").alias("_old"), F.max("_hash").alias("_hash"),
+    )
+    line = lambda place: F.shiftright(place, 1)
+    inserted = F.col("_old").isNull()
+    flagged = merged.withColumns({
+        "_inserted": inserted,
+        "_updated": F.when(inserted, line("_f") != line("_l")).otherwise((line("_old") != line("_l")) | (F.col("_hash") != values)),
+    })
+    flagged = _named(_named(flagged, files, "_first", "_f"), files, "_last", "_l")
+    return flagged.select(*names, "_first", "_last", "_inserted", "_updated")

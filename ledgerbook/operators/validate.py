@@ -17,13 +17,13 @@ from ledgerbook.functions.text import char_length, clean_text
 from ledgerbook.schemas import LANDING_COLUMNS, TableSpec
 
 
-def clean_lines(lines: DataFrame, spec: TableSpec, date_formats=DATE_FORMATS) -> DataFrame:
+def clean_lines(lines: DataFrame, spec: TableSpec, date_formats=DATE_FORMATS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Trim text, turn blanks into NULL, strip stray commas and parse date text.
 
     Adds ``_ok`` (the line passes every check) and ``reasons`` (the sorted
     failures). Paths that only need accepted lines filter on ``_ok``, so the
     reasons array is pruned from their plans and only built for rejects.
-    The source columns come out with their declared types."""
+    The source columns come out with their declared types; ``keep`` names others that stay."""
     cols = []
     reasons = []
     failures = []
@@ -52,11 +52,17 @@ def clean_lines(lines: DataFrame, spec: TableSpec, date_formats=DATE_FORMATS) ->
     ok = F.lit(True)
     for f in failures:
         ok = ok & ~f
-    return lines.select(*cols, *LANDING_COLUMNS, ok.alias("_ok"), reason_list.alias("reasons"))
+    return lines.select(*cols, *LANDING_COLUMNS, *keep, ok.alias("_ok"), reason_list.alias("reasons"))
+
+
+def checked_landed(lines: DataFrame, spec: TableSpec) -> DataFrame:
+    """Cleaned lines with their text: the line number and the fields as they landed, ``;``-separated."""
+    text = F.concat_ws(";", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("row_no", *spec.column_names)])
+    return clean_lines(lines.withColumn("line", text), spec, keep=("line",))
 
 
 def accepted(cleaned: DataFrame) -> DataFrame:
-    return cleaned.where(F.col("_ok")).drop("_ok", "reasons")
+    return cleaned.where(F.col("_ok")).drop("_ok", "reasons", "line")
 
 
 def rejected(cleaned: DataFrame, table: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerbook.operators.merge import merge_lines
-from ledgerbook.operators.validate import accepted, clean_lines, rejected
+from ledgerbook.operators.validate import accepted, checked_landed, clean_lines, rejected
 from ledgerbook.schemas import EXTRACTS, TableSpec
 from ledgerbook.sources.landing import read_landed
 
@@ -35,6 +35,10 @@ class Ledger:
     def cleaned(self, table: str) -> DataFrame:
         return clean_lines(self.lines(table), self.spec(table))
 
+    def checked(self, table: str) -> DataFrame:
+        """Cleaned lines with their text."""
+        return checked_landed(self.lines(table), self.spec(table))
+
     def accepted_lines(self, table: str) -> DataFrame:
         return accepted(self.cleaned(table))
 

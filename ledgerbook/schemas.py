@@ -37,6 +37,8 @@ class TableSpec:
     date_text: tuple[str, ...] = ()
     keep_first: tuple[str, ...] = ()
     partition_by: str | None = None
+    # The date column whose month partitions the table, if no column of its own does.
+    month_of: str | None = None
     # Column of the entity whose versions the table holds, with its validity
     # interval, for versioned dimensions.
     entity: str | None = None
@@ -110,6 +112,8 @@ ACCOUNTS = TableSpec(
     not_null=("data_actual_end_date", "account_number", "char_type", "currency_rk", "currency_code"),
     widths={"account_number": 20, "char_type": 1, "currency_code": 4},
     text=("account_number", "char_type", "currency_code"),
+    partition_by="start_month",
+    month_of="data_actual_date",
     entity="account_rk",
     valid_from="data_actual_date",
     valid_to="data_actual_end_date",
@@ -253,6 +257,17 @@ MESSAGE_LOG_SCHEMA = T.StructType([
     T.StructField("application_name", S),
 ])
 
+# Every file that a load has read: what it was like then, and how many of its lines were read and rejected.
+LOADED_FILES_SCHEMA = T.StructType([
+    T.StructField("run_id", S),
+    T.StructField("file_name", S),
+    T.StructField("file_ts", T.TimestampNTZType()),
+    T.StructField("size", L),
+    T.StructField("loaded", T.TimestampType()),
+    T.StructField("rows_read", L),
+    T.StructField("rows_rejected", L),
+])
+
 LOAD_LOG_SCHEMA = T.StructType([
     T.StructField("run_id", S),
     T.StructField("table_name", S),

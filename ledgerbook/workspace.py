@@ -5,7 +5,8 @@ A :class:`Warehouse` is a folder on shared storage holding the detail layer
 staging area. By default it lives under the folder the cluster names in
 ``spark.checkpoint.dir``; ``spark.ledgerbook.warehouse`` overrides that.
 
-Mart tables are Parquet folders partitioned by their period column. A refresh
+A table without partitions has two slots, of which a numbered commit record names
+the current one. Other tables are Parquet folders partitioned by their period column. A refresh
 stages its result first (which also cuts the lineage back to the table being
 replaced), then overwrites exactly the periods it covers: periods with rows by
 dynamic partition overwrite, periods left empty by a static overwrite of that
@@ -23,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 WAREHOUSE_CONF = "spark.ledgerbook.warehouse"
+#: Name of a commit record before its number; readers of Parquet folders skip such names.
+COMMIT = "_commit-"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -90,6 +93,12 @@ class Warehouse:
             return cls(spark, f"{base.rstrip('/')}/{tag}")
         return cls(spark, f"{ckpt}/ledgerbook/{tag}-{uuid.uuid4().hex[:12]}")
 
+    def handle(self) -> "Warehouse":
+        """The same tables and run, with staged copies of its own to release."""
+        other = Warehouse(self.spark, self.root)
+        other.run_id = self.run_id
+        return other
+
     # ------------------------------------------------------------ paths
     def table_path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
@@ -97,15 +106,20 @@ class Warehouse:
     def _slots(self, layer: str, name: str) -> list[str]:
         return [f"{self.table_path(layer, name)}/slot-{s}" for s in "ab"]
 
+    def _commit(self, slot: str) -> int:
+        """The number of the commit record in a slot; 0 for a complete slot without one, -1 for none at all."""
+        folder, fs = _hadoop_fs(self.spark, slot)
+        if not fs.exists(folder):
+            return -1
+        names = [f.getPath().getName() for f in fs.listStatus(folder)]
+        numbers = [int(n.removeprefix(COMMIT)) for n in names if n.startswith(COMMIT)]
+        return max(numbers, default=0 if "_SUCCESS" in names else -1)
+
     def live_path(self, layer: str, name: str) -> str:
-        """Where the rows of a table are: the slot that was completed last, or
-        the table's own folder if it has no complete slot."""
-        done = []
-        for slot in self._slots(layer, name):
-            marker, fs = _hadoop_fs(self.spark, f"{slot}/_SUCCESS")
-            if fs.exists(marker):
-                done.append((fs.getFileStatus(marker).getModificationTime(), slot))
-        return max(done)[1] if done else self.table_path(layer, name)
+        """Where the rows of a table are: the slot with the latest commit
+        record, or the table's own folder if it has no complete slot."""
+        number, slot = max((self._commit(slot), slot) for slot in self._slots(layer, name))
+        return slot if number >= 0 else self.table_path(layer, name)
 
     def checkpoint_path(self, name: str) -> str:
         return f"{self.root}/_checkpoints/{name}"
@@ -140,14 +154,18 @@ class Warehouse:
         """Replace a whole table.
 
         A table without partitions has two slots. The new rows go to the one
-        that isn't read, so a write that fails leaves the table as it was."""
+        that isn't read, and count once the commit record is there. So a write
+        that fails leaves the table as it was."""
         if partition_by:
             df = rebalanced(df, partition_by)
             df.write.mode("overwrite").partitionBy(partition_by).parquet(self.table_path(layer, name))
         else:
             used = self.live_path(layer, name)
             free = next(s for s in self._slots(layer, name) if s != used)
+            number = self._commit(used) + 1 if used != self.table_path(layer, name) else 1
             df.write.mode("overwrite").parquet(free)
+            record, fs = _hadoop_fs(self.spark, f"{free}/{COMMIT}{number}")
+            fs.create(record).close()
 
     def clear(self, layer: str, name: str, schema: T.StructType, partition_by: str | None = None) -> None:
         """Empty a table, keeping its schema."""

@@ -50,7 +50,7 @@ def test_correction_wins_on_reload(spark, tiny_dir, tmp_path, zone, table, colum
 def test_changed_rate_file_is_read_again(spark, tiny_dir, tmp_path):
     folder = str(tmp_path)
     for t in EXTRACTS:
-        shutil.copy(f"{tiny_dir}/{t}.parquet", f"{folder}/{t}.parquet")
+        shutil.copyfile(f"{tiny_dir}/{t}.parquet", f"{folder}/{t}.parquet")
     before = views.exchange_rate_on_date(spark, folder).where("reduced_cource is not null").count()
     path = f"{folder}/md_exchange_rate_d.parquet"
     pq.write_table(pq.read_table(path).slice(0, 0), path)
