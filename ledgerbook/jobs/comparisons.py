@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerbook.functions.dates import as_date
+from ledgerbook.jobs.load import open_ledger
 from ledgerbook.jobs.marts import backfill_f101_round
 from ledgerbook.jobs.reports import compute_f101
 from ledgerbook.plans.detail import Ledger
@@ -88,5 +89,5 @@ def f101_restatement(spark: SparkSession, input_dir: str, d: str | dt.date = "20
     through lines that arrived later."""
     months = months_for_day(as_date(d))
     return report_changes(
-        compute_f101(LedgerAsOf(spark, input_dir, t), months), compute_f101(Ledger(spark, input_dir), months)
+        compute_f101(LedgerAsOf(spark, input_dir, t), months), compute_f101(open_ledger(spark, input_dir), months)
     )

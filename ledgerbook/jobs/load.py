@@ -23,7 +23,7 @@ from ledgerbook.sinks.details import apply_lines, loaded_files, read_detail
 from ledgerbook.sources.csv_extract import checked_lines, read_extract_lines, typed_lines
 from ledgerbook.sources.extract_files import find_files
 from ledgerbook.sources.landing import extract_files
-from ledgerbook.workspace import Warehouse
+from ledgerbook.workspace import Warehouse, path_exists
 
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -145,6 +145,14 @@ def stored_ledger(ledger: Ledger, wh: Warehouse) -> Ledger:
     return ledger.with_details({t: read_detail(wh, t) for t in EXTRACTS})
 
 
+def open_ledger(spark: SparkSession, input_dir: str, wh: Warehouse | None = None) -> Ledger:
+    """The ledger of an input folder: the stored detail tables if all six have
+    been loaded, else what the landed lines give."""
+    ledger, wh = Ledger(spark, input_dir), wh or Warehouse.for_input(spark, input_dir)
+    loaded = all(path_exists(spark, wh.table_path("ds", t)) for t in EXTRACTS)
+    return stored_ledger(ledger, wh) if loaded else ledger
+
+
 class CsvLedger(Ledger):
     """A ledger whose extracts are CSV files; ``paths`` names those of each table."""
 

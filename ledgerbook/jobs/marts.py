@@ -14,30 +14,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerbook.functions.dates import as_date, py_month_end
-from ledgerbook.jobs.load import stored_ledger
+from ledgerbook.jobs.load import open_ledger
 from ledgerbook.jobs.views import currency_days
 from ledgerbook.operators.broadcast import broadcast_if_small
 from ledgerbook.plans.daily_balances import balances_by_day
 from ledgerbook.plans.detail import Ledger
 from ledgerbook.plans.trial_balance import months_for_day, months_for_range, trial_balance
 from ledgerbook.plans.turnover import INTENDED, LITERAL, turnover_for_days, zero_fill
-from ledgerbook.schemas import DAILY_BALANCE_SCHEMA, EXTRACTS
+from ledgerbook.schemas import DAILY_BALANCE_SCHEMA
 from ledgerbook.sinks.marts import (
     DAILY_BALANCE_MART, clear_marts, days_between, read_f101_mart, read_turnover_mart, refresh_f101, refresh_periods,
     refresh_turnover,
 )
-from ledgerbook.workspace import Warehouse, path_exists
+from ledgerbook.workspace import Warehouse
 
 BUSINESS_START = dt.date(2017, 12, 1)
 BUSINESS_END = dt.date(2018, 3, 31)
 
 
 def opened(spark: SparkSession, input_dir: str) -> tuple[Ledger, Warehouse]:
-    """The warehouse of an input folder and its ledger: the stored detail
-    tables if all six have been loaded, else what the landed lines give."""
-    ledger, wh = Ledger(spark, input_dir), Warehouse.for_input(spark, input_dir)
-    loaded = all(path_exists(spark, wh.table_path("ds", t)) for t in EXTRACTS)
-    return (stored_ledger(ledger, wh) if loaded else ledger), wh
+    """The ledger of an input folder and its warehouse."""
+    wh = Warehouse.for_input(spark, input_dir)
+    return open_ledger(spark, input_dir, wh), wh
 
 
 def _dims(ledger: Ledger) -> dict[str, DataFrame]:

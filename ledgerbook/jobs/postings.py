@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerbook.functions.dates import as_date
 from ledgerbook.functions.money import round_half_even_int
+from ledgerbook.jobs.load import open_ledger
 from ledgerbook.operators.broadcast import broadcast_bounded
 from ledgerbook.operators.legs import account_legs as legs_of
 from ledgerbook.plans.detail import Ledger
@@ -63,14 +64,14 @@ def register_extremes_functions(spark: SparkSession, postings: DataFrame) -> Non
 def posting_extremes_day(spark: SparkSession, input_dir: str, d: str | dt.date = "2018-01-20") -> DataFrame:
     """One day's largest and smallest credit and debit amounts, exactly,
     through the SQL table function ``posting_extremes``."""
-    register_extremes_functions(spark, Ledger(spark, input_dir).postings)
+    register_extremes_functions(spark, open_ledger(spark, input_dir).postings)
     return spark.sql(f"SELECT * FROM {EXTREMES_FUNCTION}(DATE '{as_date(d).isoformat()}')")
 
 
 def posting_extremes_day_literal(spark: SparkSession, input_dir: str, d: str | dt.date = "2018-01-20") -> DataFrame:
     """One day's extremes as the original function declared them: rounded
     half to even to 32-bit integers (a value out of range fails the job)."""
-    register_extremes_functions(spark, Ledger(spark, input_dir).postings)
+    register_extremes_functions(spark, open_ledger(spark, input_dir).postings)
     return spark.sql(f"SELECT * FROM {EXTREMES_INT_FUNCTION}(DATE '{as_date(d).isoformat()}')")
 
 
@@ -81,7 +82,7 @@ def extremes_as_int(extremes: DataFrame) -> DataFrame:
 
 def posting_extremes_all_days(spark: SparkSession, input_dir: str) -> DataFrame:
     """Posting extremes of every posting day at once, for monitoring outliers."""
-    return extremes_by_day(Ledger(spark, input_dir).postings)
+    return extremes_by_day(open_ledger(spark, input_dir).postings)
 
 
 def daily_stats(postings: DataFrame) -> DataFrame:
@@ -102,18 +103,18 @@ def daily_stats(postings: DataFrame) -> DataFrame:
 def daily_posting_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """Daily posting statistics: counts, side totals, active accounts and
     self-postings per business day."""
-    return daily_stats(Ledger(spark, input_dir).postings)
+    return daily_stats(open_ledger(spark, input_dir).postings)
 
 
 def account_legs(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every loaded posting split into its credit and debit legs."""
-    return legs_of(Ledger(spark, input_dir).postings)
+    return legs_of(open_ledger(spark, input_dir).postings)
 
 
 def account_activity_monthly(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per account and month: legs, credit legs, active days and distinct
     counterparties, to spot dormant and dominant accounts."""
-    legs = legs_of(Ledger(spark, input_dir).postings)
+    legs = legs_of(open_ledger(spark, input_dir).postings)
     return legs.groupBy(F.trunc("oper_date", "month").alias("month"), "account_rk").agg(
         F.count(F.lit(1)).alias("legs"),
         F.count(F.when(F.col("side") == "C", 1)).alias("credit_legs"),
@@ -149,13 +150,13 @@ def account_statement(spark: SparkSession, input_dir: str, account: int = 10001,
                       start: str | dt.date = "2018-01-01", end: str | dt.date = "2018-01-31") -> DataFrame:
     """Statement of one account over a date range: every leg with its
     counter-account, signed amount and the day's net movement."""
-    return statement(Ledger(spark, input_dir).postings, int(account), as_date(start), as_date(end))
+    return statement(open_ledger(spark, input_dir).postings, int(account), as_date(start), as_date(end))
 
 
 def posting_side_differences(spark: SparkSession, input_dir: str) -> DataFrame:
     """Loaded postings whose credit and debit amounts differ, one-sided
     postings included; both-NULL postings are not listed."""
-    p = Ledger(spark, input_dir).postings
+    p = open_ledger(spark, input_dir).postings
     c, d = F.col("credit_amount"), F.col("debet_amount")
     one_sided = c.isNull() != d.isNull()
     return p.where(one_sided | (c != d)).select(

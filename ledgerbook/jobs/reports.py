@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerbook.functions.dates import as_date, month_ends_in_range, parse_date_text, py_month_end
+from ledgerbook.jobs.load import open_ledger
 from ledgerbook.operators.broadcast import broadcast_bounded, broadcast_if_small
 from ledgerbook.operators.chunking import MESSAGE_PIECE, chunk_text
 from ledgerbook.operators.intervals import posting_day_range
 from ledgerbook.plans.detail import Ledger
 from ledgerbook.plans.trial_balance import (
-    months_for_day, months_for_range, position_amounts, trial_balance, intended_contributions,
+    both_trial_balances, intended_contributions, months_for_day, months_for_range, position_amounts, trial_balance,
 )
-from ledgerbook.plans.turnover import INTENDED, LITERAL, monthly_turnover, turnover_for_days, zero_fill
+from ledgerbook.plans.turnover import INTENDED, both_turnovers, monthly_turnover, turnover_for_days, zero_fill
 from ledgerbook.schemas import CONVERTED, DAY_SUM
 from ledgerbook.sinks.marts import TURNOVER_MART, read_message_log, read_turnover_mart, refresh_turnover
 from ledgerbook.workspace import Warehouse, path_exists
@@ -54,14 +55,14 @@ def span_turnover(ledger: Ledger, semantics: str = INTENDED,
 def monthly_account_turnover(spark: SparkSession, input_dir: str) -> DataFrame:
     """Daily turnover over the business span summed per account and month,
     with the number of active days."""
-    return monthly_turnover(span_turnover(Ledger(spark, input_dir)))
+    return monthly_turnover(span_turnover(open_ledger(spark, input_dir)))
 
 
 def turnover_by_ledger_daily(spark: SparkSession, input_dir: str) -> DataFrame:
     """Daily rouble turnover per chapter and five-digit ledger account: each
     turnover row pairs with the account versions valid that day and, through
     the account number's prefix, the chart versions valid that day."""
-    ledger = Ledger(spark, input_dir)
+    ledger = open_ledger(spark, input_dir)
     t = span_turnover(ledger)
     acc = ledger.accounts.select(
         "account_rk", F.col("data_actual_date").alias("_vs"), F.col("data_actual_end_date").alias("_ve"),
@@ -86,17 +87,13 @@ def turnover_by_ledger_daily(spark: SparkSession, input_dir: str) -> DataFrame:
 def turnover_semantics_diff(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per day and account, the rouble turnover the original daily fill lost
     against the corrected one (an original NULL counting as 0)."""
-    ledger = Ledger(spark, input_dir)
-    key = ["on_date", "account_rk"]
-    a = span_turnover(ledger, INTENDED).select(*key, "credit_amount_rub", "debet_amount_rub")
-    b = span_turnover(ledger, LITERAL).select(
-        *key, F.col("credit_amount_rub").alias("o_c"), F.col("debet_amount_rub").alias("o_d")
-    )
-    z = F.lit(0).cast(CONVERTED)
-    j = a.join(b, key)
-    c_lost = (F.col("credit_amount_rub") - F.coalesce("o_c", z)).cast("decimal(35,12)")
-    d_lost = (F.col("debet_amount_rub") - F.coalesce("o_d", z)).cast("decimal(35,12)")
-    return j.select(*key, c_lost.alias("credit_rub_lost"), d_lost.alias("debit_rub_lost")).where(
+    ledger = open_ledger(spark, input_dir)
+    both = both_turnovers(ledger.postings, ledger.accounts, ledger.rates, BUSINESS_START, BUSINESS_END)
+    lost = {
+        name: (F.col(m) - F.coalesce(f"literal_{m}", F.lit(0).cast(CONVERTED))).cast("decimal(35,12)")
+        for name, m in (("credit_rub_lost", "credit_amount_rub"), ("debit_rub_lost", "debet_amount_rub"))
+    }
+    return both.select("on_date", "account_rk", *[x.alias(name) for name, x in lost.items()]).where(
         (F.col("credit_rub_lost") != 0) | (F.col("debit_rub_lost") != 0)
     )
 
@@ -104,7 +101,7 @@ def turnover_semantics_diff(spark: SparkSession, input_dir: str) -> DataFrame:
 def balance_rollforward_check(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per account and month (January to March 2018): opening balance plus the
     month's own-currency turnover against the next month-end balance extract."""
-    ledger = Ledger(spark, input_dir)
+    ledger = open_ledger(spark, input_dir)
     months = [m for m, _ in month_ends_in_range(REPORT_START, REPORT_END)]
     cal = spark.createDataFrame(
         [(m, py_month_end(m), m - dt.timedelta(days=1)) for m in months],
@@ -154,7 +151,7 @@ def balance_rollforward_check(spark: SparkSession, input_dir: str) -> DataFrame:
 def currency_exposure_month_end(spark: SparkSession, input_dir: str) -> DataFrame:
     """Total balances per balance date and currency, in the currency and in
     roubles at the single rate in force that day."""
-    ledger = Ledger(spark, input_dir)
+    ledger = open_ledger(spark, input_dir)
     bal = ledger.balances.select("on_date", "account_rk", "balance_out")
     acc = ledger.accounts.select("account_rk", "currency_rk", F.col("data_actual_date").alias("_vs"),
                                  F.col("data_actual_end_date").alias("_ve"))
@@ -184,7 +181,7 @@ def periods_needing_restatement(spark: SparkSession, input_dir: str,
     """Report months whose inputs changed after watermark t: postings mark
     their day's month, account versions every month they meet, balances the
     month after their date."""
-    ledger = Ledger(spark, input_dir)
+    ledger = open_ledger(spark, input_dir)
     wm = F.lit(str(t)).cast("timestamp_ntz")
     lo, hi = REPORT_START, REPORT_END.replace(day=1)
     p = ledger.lines("ft_posting_f").where(F.col("file_ts") > wm).select(
@@ -231,7 +228,7 @@ def restated_balances(spark: SparkSession, input_dir: str) -> DataFrame:
 def f101_chapter_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     """The trial balance of January to March 2018 totalled per month, chapter
     and account type, with the number of ledger accounts."""
-    tb = compute_f101(Ledger(spark, input_dir), months_for_range(REPORT_START, REPORT_END))
+    tb = compute_f101(open_ledger(spark, input_dir), months_for_range(REPORT_START, REPORT_END))
     return tb.groupBy("from_date", "chapter", "characteristic").agg(
         F.countDistinct("ledger_account").alias("ledger_accounts"),
         *[F.sum(c).cast(CONVERTED).alias(c) for c in
@@ -264,37 +261,29 @@ def identity_failures(tb: DataFrame) -> DataFrame:
 def f101_identity_check(spark: SparkSession, input_dir: str) -> DataFrame:
     """Corrected trial-balance rows of January to March 2018 that break the
     report's identities, as a control before publishing."""
-    return identity_failures(compute_f101(Ledger(spark, input_dir), months_for_range(REPORT_START, REPORT_END)))
+    return identity_failures(compute_f101(open_ledger(spark, input_dir), months_for_range(REPORT_START, REPORT_END)))
 
 
 def f101_semantics_diff(spark: SparkSession, input_dir: str, d: str | dt.date = "2018-01-31") -> DataFrame:
     """The corrected against the original trial balance per report row."""
-    ledger = Ledger(spark, input_dir)
+    ledger = open_ledger(spark, input_dir)
     months = months_for_day(as_date(d))
-    key = ["from_date", "chapter", "ledger_account", "characteristic"]
-    ms = ("balance_in_total", "turn_deb_total", "turn_cre_total", "balance_out_total")
-    a = compute_f101(ledger, months, INTENDED).select(*key, *ms)
-    b = compute_f101(ledger, months, LITERAL).select(*key, *[F.col(m).alias(f"o_{m}") for m in ms])
-    # a row without a chapter is compared too
-    j = a.join(b.withColumnsRenamed({k: f"o_{k}" for k in key}), [F.col(k).eqNullSafe(F.col(f"o_{k}")) for k in key])
-    z = F.lit(0).cast(CONVERTED)
-    diffs = {m: (F.col(m) - F.coalesce(F.col(f"o_{m}"), z)).cast("decimal(35,12)") for m in ms}
-    differs = None
-    for m in ms:
-        x = (diffs[m] != 0) | F.col(f"o_{m}").isNull()
-        differs = x if differs is None else (differs | x)
-    return j.select(
-        *key,
-        diffs["balance_in_total"].alias("balance_in_diff"), diffs["turn_deb_total"].alias("turn_deb_diff"),
-        diffs["turn_cre_total"].alias("turn_cre_diff"), diffs["balance_out_total"].alias("balance_out_diff"),
-        differs.alias("differs"),
-    )
+    lo, hi = months[0][0], py_month_end(months[0][0])
+    turnover = both_turnovers(ledger.postings, ledger.accounts, ledger.rates, lo, hi)
+    both = both_trial_balances(position_amounts(**_dims(ledger), turnover=turnover, months=months))
+    names, differs = ("balance_in", "turn_deb", "turn_cre", "balance_out"), F.lit(False)
+    for name in names:
+        old = F.col(f"literal_{name}_total")
+        diff = (F.col(f"{name}_total") - F.coalesce(old, F.lit(0).cast(CONVERTED))).cast("decimal(35,12)")
+        both = both.withColumn(f"{name}_diff", diff)
+        differs = differs | (F.col(f"{name}_diff") != 0) | old.isNull()
+    return both.select("from_date", "chapter", "ledger_account", "characteristic", *[f"{n}_diff" for n in names], differs.alias("differs"))
 
 
 def account_f101_positions(spark: SparkSession, input_dir: str, d: str | dt.date = "2018-01-31") -> DataFrame:
     """Account-level detail behind the corrected trial balance: every position
     with its group, currency class and four rouble amounts."""
-    ledger = Ledger(spark, input_dir)
+    ledger = open_ledger(spark, input_dir)
     months = months_for_day(as_date(d))
     lo, hi = months[0][0], py_month_end(months[0][0])
     turnover = turnover_for_days(ledger.postings, ledger.accounts, ledger.rates, lo, hi, INTENDED)
@@ -354,7 +343,7 @@ def refresh_audit_log(spark: SparkSession, input_dir: str, d: str | dt.date = "2
     from ledgerbook.jobs.marts import refresh_turnover_range
 
     d = as_date(d)
-    ledger = Ledger(spark, input_dir)
+    ledger = open_ledger(spark, input_dir)
     wh = Warehouse.for_input(spark, input_dir)
     refresh_turnover_range(spark, ledger, wh, d, d, INTENDED)
     log = read_message_log(wh).where(F.col("run_id") == wh.run_id)
@@ -381,7 +370,7 @@ def turnover_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     filled first if there is none yet."""
     from ledgerbook.jobs.marts import refresh_turnover_range
 
-    ledger = Ledger(spark, input_dir)
+    ledger = open_ledger(spark, input_dir)
     wh = Warehouse.for_input(spark, input_dir)
     span = posting_day_range(ledger.accepted_lines("ft_posting_f"))
     if span and not path_exists(spark, wh.table_path("dm", TURNOVER_MART)):

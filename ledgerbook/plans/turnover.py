@@ -27,7 +27,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerbook.functions.money import amount, converted, rate
@@ -44,19 +44,12 @@ def _check(semantics: str) -> None:
         raise ValueError(f"semantics must be 'intended' or 'literal', not {semantics!r}")
 
 
-def turnover_for_days(
-    postings: DataFrame,
-    accounts: DataFrame,
-    rates: DataFrame,
-    start: dt.date,
-    end: dt.date,
-    semantics: str = INTENDED,
-    any_version: bool = False,
-    days: list[dt.date] | None = None,
+def rated_sums(
+    postings: DataFrame, accounts: DataFrame, rates: DataFrame, start: dt.date, end: dt.date,
+    any_version: bool = False, days: list[dt.date] | None = None,
 ) -> DataFrame:
-    """Turnover rows for every day in [start, end] (optionally only those in
-    ``days``), one row per (on_date, account_rk) that has a kept leg."""
-    _check(semantics)
+    """Credit and debit sums (``c``, ``d``) per day and account, once for each
+    pair of a valid account version and a rate row (``_rate``) of its currency."""
     p = postings.where(F.col("oper_date").between(F.lit(start), F.lit(end)))
     if days is not None:
         p = p.where(F.col("oper_date").isin(days))  # reaches the scan, also below the merge by key
@@ -94,39 +87,56 @@ def turnover_for_days(
     )
     # Rates are few per currency and do not grow with the data.
     r = broadcast_if_small(r)
-    with_rate = joined.join(
+    return joined.join(
         r,
         (joined["currency_rk"] == r["currency_rk"]) & (r["_rs"] <= day) & (day <= r["_re"]),
         "left",
     )
 
-    c = amount(F.col("c"))
-    d = amount(F.col("d"))
+
+def rouble_factor(semantics: str) -> Column:
+    """What an amount is multiplied with: a missing rate is 1, or a rate of 1 is missing."""
     if semantics == INTENDED:
-        k = rate(F.coalesce(F.col("_rate"), F.lit(1)))
-    else:
-        k = F.nullif(rate(F.col("_rate")), F.lit(1).cast("decimal(14,8)"))
-    pairs = with_rate.select(
-        "oper_date", "account_rk",
-        c.alias("c"), converted(c * k).alias("c_rub"),
-        d.alias("d"), converted(d * k).alias("d_rub"),
-    )
-    out = pairs.groupBy("oper_date", "account_rk").agg(
-        F.sum("c").alias("credit_amount"),
-        F.sum("c_rub").alias("credit_amount_rub"),
-        F.sum("d").alias("debet_amount"),
-        F.sum("d_rub").alias("debet_amount_rub"),
-    )
-    measures = ["credit_amount", "credit_amount_rub", "debet_amount", "debet_amount_rub"]
-    types = {"credit_amount": AMOUNT, "debet_amount": AMOUNT,
-             "credit_amount_rub": CONVERTED, "debet_amount_rub": CONVERTED}
-    cols = []
-    for m in measures:
-        val = F.col(m).cast(types[m])
-        if semantics == INTENDED:
-            val = F.coalesce(val, F.lit(0).cast(types[m]))
-        cols.append(val.alias(m))
-    return out.select(F.col("oper_date").alias("on_date"), "account_rk", *cols)
+        return rate(F.coalesce(F.col("_rate"), F.lit(1)))
+    return F.nullif(rate(F.col("_rate")), F.lit(1).cast("decimal(14,8)"))
+
+
+def turnover_measures(semantics: str, prefix: str = "") -> list[Column]:
+    """Aggregates of :func:`rated_sums` that give the four measures of a turnover row."""
+    found = []
+    for side, name in (("c", "credit_amount"), ("d", "debet_amount")):
+        own = amount(F.col(side))
+        for value, kind, suffix in ((own, AMOUNT, ""), (converted(own * rouble_factor(semantics)), CONVERTED, "_rub")):
+            total = F.sum(value).cast(kind)
+            if semantics == INTENDED:
+                total = F.coalesce(total, F.lit(0).cast(kind))
+            found.append(total.alias(f"{prefix}{name}{suffix}"))
+    return found
+
+
+def turnover_for_days(
+    postings: DataFrame,
+    accounts: DataFrame,
+    rates: DataFrame,
+    start: dt.date,
+    end: dt.date,
+    semantics: str = INTENDED,
+    any_version: bool = False,
+    days: list[dt.date] | None = None,
+) -> DataFrame:
+    """Turnover rows for every day in [start, end] (optionally only those in
+    ``days``), one row per (on_date, account_rk) that has a kept leg."""
+    _check(semantics)
+    sums = rated_sums(postings, accounts, rates, start, end, any_version, days)
+    return sums.groupBy(F.col("oper_date").alias("on_date"), "account_rk").agg(*turnover_measures(semantics))
+
+
+def both_turnovers(postings: DataFrame, accounts: DataFrame, rates: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Turnover rows with the measures of both semantics, from one pass over the
+    postings; the literal ones are named ``literal_...``."""
+    sums = rated_sums(postings, accounts, rates, start, end)
+    return sums.groupBy(F.col("oper_date").alias("on_date"), "account_rk").agg(
+        *turnover_measures(INTENDED), *turnover_measures(LITERAL, "literal_"))
 
 
 def zero_fill(turnover: DataFrame) -> DataFrame:
