@@ -12,11 +12,13 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -32,21 +34,42 @@ END = 2
 #: Words whose ids a task remembers, and partitions whose open windows are merged together.
 REMEMBERED, MERGED = 1_000_000, 64
 #: Texts that are split into words at once.
-TOGETHER = 100
+TOGETHER = 800
 PIECE = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary, open boolean"
 
 #: Part of a document: id, first token, tokens of the document, and the ids as unsigned 32-bit little-endian numbers.
 Piece = tuple[object, int, int, bytes]
 
 
+class Memory:
+    """Remembers up to ``size`` entries. Between tasks only those stay that were asked for again,
+    a quarter of ``size`` at most, so that an idle worker leaves its memory to others."""
+
+    def __init__(self, size: int):
+        self.size, self.known, self.again = size, {}, set()
+
+    def unknown(self, keys: set) -> set:
+        """The keys that aren't remembered; the others are in ``known`` until the next call."""
+        new = keys.difference(self.known)
+        if len(self.known) + len(new) > self.size:
+            self.settle()
+            new = keys.difference(self.known)
+        self.again.update(keys.difference(new))
+        return new
+
+    def settle(self) -> None:
+        self.known = {k: self.known[k] for k in islice(self.again, self.size // 4)}
+        self.again = set()
+
+
 class WordTokenizer:
     """Token ids of whole texts from those of their words.
 
     ``path`` is a tokenizer that lower-cases, splits words into runs of letters,
     single digits and runs of other signs, and marks the last token of each such
     part. Then parts never influence each other, and as words and parts return,
-    few of them need the tokenizer. Memory is bounded: past ``REMEMBERED``
-    words, it starts to remember anew."""
+    few of them need the tokenizer. The ids of the texts are put together from
+    those of the words by position."""
 
     PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
     MARK = "</w>"
@@ -57,43 +80,50 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.last = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.last[[i for token, i in vocabulary.items() if token.endswith(self.MARK)]] = True
-        self.words: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.words, self.parts = Memory(REMEMBERED), Memory(REMEMBERED)
+
+    def encoded(self, text: str) -> np.ndarray:
+        (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found.ids, dtype="<u4")
 
-    def encoded(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+    def split(self, word: str) -> list[str]:
+        text = normalize("NFC", word)
+        return [text] if text.isalpha() else self.PARTS.findall(text)
 
-    def learn(self, words: set[bytes]) -> None:
-        split = {w: self.PARTS.findall(normalize("NFC", w.decode())) for w in words}
-        if new := list(set(chain.from_iterable(split.values())).difference(self.parts)):
-            ids = np.frombuffer(self.encoded([" ".join(new)])[0], dtype="<u4")
+    def learn(self, words: set[str]) -> None:
+        split = {w: self.split(w) for w in words}
+        if new := list(self.parts.unknown(set(chain.from_iterable(split.values())))):
+            ids = self.encoded(" ".join(new))
             ends = np.flatnonzero(self.last[ids]) + 1
             if len(ends) == len(new):
                 raw, cuts = ids.tobytes(), (4 * ends).tolist()
-                self.parts.update(zip(new, map(raw.__getitem__, map(slice, [0, *cuts], cuts))))
+                self.parts.known.update(zip(new, map(raw.__getitem__, map(slice, [0, *cuts], cuts))))
             else:  # lower case has made several parts of one
-                self.parts.update(zip(new, self.encoded(new)))
-        self.words.update((w, b"".join([self.parts[x] for x in parts])) for w, parts in split.items())
+                self.parts.known.update((x, self.encoded(x).tobytes()) for x in new)
+        known = self.parts.known
+        self.words.known.update((w, b"".join([known[x] for x in parts])) for w, parts in split.items())
 
-    def forget(self) -> None:
-        self.words.clear()
-        self.parts.clear()
+    def settle(self) -> None:
+        """Keep only what returned; the worker lives on, and later stages need its memory."""
+        self.words.settle()
+        self.parts.settle()
 
     def ids(self, texts: list[bytes]) -> list[bytes]:
         """The ids of every text, as unsigned 32-bit little-endian numbers."""
         # what may be a special token keeps its case, so such a text goes to the tokenizer whole
-        split = [None if b"<|" in text else text.lower().split() for text in texts]
-        every = set().union(*filter(None, split))
-        new = every.difference(self.words)
-        if len(self.words) + len(new) > REMEMBERED:
-            self.forget()
-            new = every
-        self.learn(new)
-        return [
-            self.encoded([text.decode()])[0] if words is None else b"".join(map(self.words.__getitem__, words))
-            for text, words in zip(texts, split)
-        ]
+        whole = {i: self.encoded(text.decode()).tobytes() for i, text in enumerate(texts) if b"<|" in text}
+        lists = pc.ascii_split_whitespace(pa.array([b"" if i in whole else t.lower() for i, t in enumerate(texts)]).cast(pa.string()))
+        coded = lists.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        self.learn(self.words.unknown(set(words)))
+        ids = list(map(self.words.known.__getitem__, words))
+        sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
+        every, word = np.frombuffer(b"".join(ids), dtype="<u4"), coded.indices.to_numpy()
+        ends = np.append(0, np.cumsum(sizes[word]))  # of every word of the texts
+        shift = (np.cumsum(sizes) - sizes)[word] - ends[:-1]
+        raw = every[np.repeat(shift, sizes[word]) + np.arange(ends[-1])].tobytes()
+        cuts = (4 * ends[lists.offsets.to_numpy()]).tolist()
+        return [whole.get(i, raw[a:b]) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
 
 
 @lru_cache(maxsize=1)
@@ -187,7 +217,7 @@ def pack_documents(docs: DataFrame, text: str = "text", key: str = "doc_id", tok
         )
         for frame in rows(packed(documents), TaskContext.get().partitionId() << 32):
             yield frame.astype({"doc_id": "Int64"})
-        words.forget()  # the worker lives on, and later stages need its memory
+        words.settle()
 
     def merge(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["sequence_id", "offset"])
