@@ -91,10 +91,13 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", si
 
 
 def keep_one_of_each(docs: DataFrame, size: int = 3, distance: int = 2) -> DataFrame:
-    """``docs`` without the documents that have a near duplicate with a smaller doc_id."""
-    found = near_duplicates(docs, size=size, distance=distance)
-    gone = found.where("key <> component").select("key").distinct()
-    return docs.join(gone, docs["doc_id"] == gone["key"], "left_anti")
+    """``docs`` with the first row of every group of near duplicates only.
+
+    Rows are told apart by a number of their own, so doc_ids may be null or repeat."""
+    numbered = staged(docs.withColumn("__row", F.monotonically_increasing_id()))
+    found = near_duplicates(numbered, key="__row", size=size, distance=distance)
+    gone = found.where("key <> component").select(F.col("key").alias("__row"))
+    return numbered.join(gone, "__row", "left_anti").select(docs.columns)
 
 
 def near_duplicate_documents(spark, sf_dir: str) -> DataFrame:
