@@ -91,13 +91,17 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", si
 
 
 def keep_one_of_each(docs: DataFrame, size: int = 3, distance: int = 2) -> DataFrame:
-    """``docs`` with the first row of every group of near duplicates only.
-
-    Rows are told apart by a number of their own, so doc_ids may be null or repeat."""
-    numbered = staged(docs.withColumn("__row", F.monotonically_increasing_id()))
-    found = near_duplicates(numbered, key="__row", size=size, distance=distance)
-    gone = found.where("key <> component").select(F.col("key").alias("__row"))
-    return numbered.join(gone, "__row", "left_anti").select(docs.columns)
+    """``docs`` with one row of every group of near duplicates.
+
+    A hash of all its values tells a row from others, so doc_ids may be null or
+    repeat. Of rows that are equal in every column, one stays too."""
+    hashed = docs.withColumn("__row", F.xxhash64(*docs.columns))
+    found = near_duplicates(hashed, key="__row", size=size, distance=distance)
+    marks = found.groupBy(F.col("key").alias("__row")).agg(
+        F.bool_or(F.col("key") != F.col("component")).alias("__gone"), (F.count("*") > 1).alias("__repeats"))
+    marked = hashed.join(marks.where("__gone or __repeats"), "__row", "left")
+    repeats = marked.where("not __gone and __repeats").dropDuplicates(["__row"])
+    return marked.where("__gone is null").unionByName(repeats).select(docs.columns)
 
 
 def near_duplicate_documents(spark, sf_dir: str) -> DataFrame:
