@@ -1,13 +1,23 @@
-"""Lines that repeat across a corpus, exactly or with one edit.
-
-Two lines within one edit (a sign inserted, deleted or replaced) agree on their
-first or on their second half. So every line is cut into two segments, and
-hashes of the segments meet in a shuffle. The key holds the length of the
-shorter line, and a line one sign longer is cut so that it can match. Lines
-that share a segment are compared with a banded edit distance while they are
-few. Where many share one, as lines made from a template do, the part in which
-they may differ is halved again, until what is left must be one edit. So no
-group is ever compared pair by pair, and no link is lost.
+"""Lines that repeat across a corpus, exactly or with a few edits.
+
+The number of edits that a line may have grows with its length, one for every
+20 signs. Two lines so close have a segment in common that no edit touches.
+Lines are cut into segments behind words that their own hash selects, so equal
+segments are found wherever edits have moved them, and the index needs no entry
+for every shift. The few segments with the smallest hashes meet in a shuffle:
+hashes only, as the texts of lines follow once a segment is known to be shared.
+Candidates are then compared with a banded edit distance.
+
+A single edit breaks at most three segments. Lines with more than that always
+keep a common one; shorter lines are cut in halves instead. Lines within one edit agree on
+their first or on their second half. The key holds the length of the
+shorter line, and a line one sign longer is cut so that it can match.
+
+Lines that share a segment or a half are compared with each other while they are
+few. Where many share a segment, they meet again by two segments, and in what is
+still large each is compared with one line of the group. Where many share a half,
+the part in which they may differ is halved again, until what is left must be
+one edit. So no group is ever compared pair by pair.
 """
 
 from __future__ import annotations
@@ -17,12 +27,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerbook.llm.common import components, staged, text_or_empty
+from ledgerbook.llm.common import SPACES, components, let, staged, text_or_empty
 
 #: Lines under this length repeat only lines that equal them: one edit may change all they say.
+#: Longer ones may have one edit for each such length.
 LEAST_CHARS = 20
 #: Up to so many lines with a common segment are compared with each other.
 COMPARED = 32
+#: A segment ends behind one word in so many, and counts if it has as many words or more.
+SEGMENT_WORDS = 3
+#: So many segments of a line are looked up: one more than an edit can break.
+SEGMENTS = 4
 
 LINES = r"""filter(transform(split(body, '\n'), (x, i) -> struct(i as line_no, x as line)),
     x -> length(x.line) >= {} or x.line rlike '[^\\x20\\x09-\\x0D]')"""
@@ -35,6 +50,27 @@ def filled_lines(docs: DataFrame, text: str, key: str, least: int = LEAST_CHARS)
     return lines.withColumn("digest", F.unhex(F.md5("line")))
 
 
+def edits(x: str, y: str) -> str:
+    """SQL condition: the lines ``x`` and ``y`` are as close as the longer one's length allows."""
+    most = f"int(greatest(length({x}), length({y})) / {LEAST_CHARS})"
+    return f"abs(length({x}) - length({y})) <= {most} and levenshtein({x}, {y}, {most}) >= 0"
+
+
+def segments(line: Column) -> Column:
+    """Hashes of the segments of a line that have enough words, in ascending order."""
+
+    def cut(words: Column) -> Column:
+        last = F.size(words) - 1
+        ends = F.filter(F.sequence(F.lit(0), last), lambda i: (F.pmod(F.get(words, i), F.lit(SEGMENT_WORDS)) == 0) | (i == last))
+        return let(ends, lambda e: F.transform(e, lambda end, j: segment(words, F.coalesce(F.get(e, j - 1) + 1, F.lit(0)), end)))
+
+    def segment(words: Column, start: Column, end: Column) -> Column:
+        return F.when(end - start + 1 >= SEGMENT_WORDS, F.xxhash64(F.slice(words, start + 1, end - start + 1)))
+
+    hashes = F.transform(F.split(line, SPACES), lambda w: F.xxhash64(w))
+    return F.array_sort(F.array_distinct(F.array_compact(let(hashes, cut))))
+
+
 def parts(line: Column, length: Column, low: Column, high: Column, short: Column) -> Column:
     """Hash of what lies around the window [low, high) of a line that is paired
     with lines of the length ``short``; in a longer line the window is one sign wider."""
@@ -62,11 +98,11 @@ def shared(members: DataFrame) -> DataFrame:
 
 
 def compared(group: DataFrame) -> DataFrame:
-    """Links a-b between the lines of small groups that are within one edit."""
-    near = """flatten(transform(g, (x, i) -> transform(
-        filter(slice(g, i + 2, size(g)), y -> levenshtein(x.line, y.line, 1) >= 0),
-        y -> struct(x.digest as a, y.digest as b))))"""
-    lists = group.groupBy("part").agg(F.collect_list(F.struct("digest", "line")).alias("g"))
+    """Links a-b between the near lines of small groups."""
+    near = f"""flatten(transform(g, (x, i) -> transform(
+        filter(slice(g, i + 2, size(g)), y -> {edits('x.line', 'y.line')}),
+        y -> struct(x.id as a, y.id as b))))"""
+    lists = group.groupBy("part").agg(F.collect_list(F.struct("id", "line")).alias("g"))
     return lists.select(F.inline(F.expr(near)))
 
 
@@ -74,8 +110,8 @@ def stars(group: DataFrame) -> DataFrame:
     """Links within large groups whose window leaves room for one edit only:
     all lines of one length that differ in one sign, or that lack or have one sign there."""
     sure = group.where("high = low or (high = low + 1 and length = short)")
-    least = sure.groupBy("part").agg(F.min("digest").alias("b"))
-    return sure.join(least, "part").select(F.col("digest").alias("a"), "b").where("a <> b")
+    least = sure.groupBy("part").agg(F.min("id").alias("b"))
+    return sure.join(least, "part").select(F.col("id").alias("a"), "b").where("a <> b")
 
 
 def halved(group: DataFrame) -> DataFrame:
@@ -83,20 +119,14 @@ def halved(group: DataFrame) -> DataFrame:
     halves = F.expr("""case when high = low then array()
         when high = low + 1 then array(struct(low as low, low as high), struct(high as low, high as high))
         else array(struct(low as low, int((low + high) / 2) as high), struct(int((low + high) / 2) as low, high as high)) end""")
-    split = group.select("digest", "line", "length", "short", F.explode(halves).alias("w"))
-    split = split.select("digest", "line", "length", "short", "w.*")
+    split = group.select("id", "line", "length", "short", F.explode(halves).alias("w"))
+    split = split.select("id", "line", "length", "short", "w.*")
     return split.withColumn("part", parts(*[F.col(c) for c in ("line", "length", "low", "high", "short")]))
 
 
-def near_links(lines: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Links a-b of digests that join all lines within one edit into the same components."""
-    segments = distinct.select("digest", "first", "length", F.explode("segments").alias("s")).select("digest", "first", "length", "s.*")
-    members = staged(shared(segments).drop("n"))
-    wanted = members.select("digest", F.col("first.doc").alias("doc"), F.col("first.line_no").alias("line_no")).distinct()
-    # one occurrence of every line, so a frequent line isn't a frequent key
-    same = [lines["digest"] == wanted["digest"], lines["line_no"] == wanted["line_no"], lines["doc"].eqNullSafe(wanted["doc"])]
-    texts = lines.join(wanted, same).select(wanted["digest"], "line").dropDuplicates(["digest"])
-    members = members.drop("first").join(texts, "digest")
+def links_by_halves(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links a-b that join all lines among ``members`` within one edit into the same components."""
+    members = members.join(texts.select("id", "line"), "id")
     links = []
     while True:
         group = staged(shared(members))
@@ -108,30 +138,77 @@ def near_links(lines: DataFrame, distinct: DataFrame) -> DataFrame:
         members = halved(large)
 
 
-def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", least: int = LEAST_CHARS) -> DataFrame:
-    """(doc, repeats): for every document with lines that repeat an earlier one,
-    an array of (line_no, first_doc, first_line_no), by line_no.
+def to_one(group: DataFrame) -> DataFrame:
+    """Links a-b from the lines of large groups to one line of their group, if they are near it.
+    Each segment picks another line, so a line has several chances."""
+    picked = group.groupBy("part").agg(F.min_by(F.struct("id", "line"), F.xxhash64("id", "part")).alias("y"))
+    return group.join(picked, "part").where(F.col("id") != F.col("y.id")).where(edits("line", "y.line")).select(
+        F.col("id").alias("a"), F.col("y.id").alias("b")
+    )
 
-    Lines that a chain of single edits joins are one class; its first line by
-    document and number stays, nulls first. Lines under ``least`` signs repeat
-    only equal lines, and blank ones among them always stay. Rows that share a key
-    count as one document."""
-    lines = filled_lines(docs, text, key, least)
+
+def links_by_segments(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links a-b between near lines with a common segment. ``members`` are (id, part, n)."""
+    large = members.where(F.col("n") > COMPARED)
+    other = large.select("id", F.col("part").alias("other"))
+    both = large.join(other, "id").where("part < other").select("id", F.xxhash64("part", "other").alias("part"))
+    sizes = both.groupBy("part").agg(F.count("*").alias("n")).where("n > 1")
+    group = members.unionByName(both.join(sizes, "part")).join(texts.select("id", "line"), "id")
+    return compared(group.where(F.col("n") <= COMPARED)).unionByName(to_one(group.where(F.col("n") > COMPARED)))
+
+
+def keys(lines: DataFrame) -> DataFrame:
+    """(id, length, short, low, high, part) of every line: segments, which have no
+    window, and for lines with few of them also both halves."""
     length = F.length("line")
-    segments = F.transform(
+    none = F.lit(None).cast("int")
+    found = F.transform(
+        F.slice("segments", 1, SEGMENTS),
+        lambda s: F.struct(none.alias("short"), none.alias("low"), none.alias("high"), s.alias("part")),
+    )
+    halves = F.transform(
         windows(length),
         lambda w: F.struct(w["short"].alias("short"), w["low"].alias("low"), w["high"].alias("high"),
                            parts(F.col("line"), length, w["low"], w["high"], w["short"]).alias("part")),
     )
+    few = (F.size("segments") < SEGMENTS) | (length < 2 * LEAST_CHARS)
+    cut = lines.select("id", "line", F.inline(F.array(F.struct(segments(F.col("line")).alias("segments")))))
+    return cut.select("id", length.alias("length"), F.inline(F.when(few, F.concat(found, halves)).otherwise(found)))
+
+
+def near_lines(lines: DataFrame, distinct: DataFrame) -> DataFrame:
+    """(digest, kept) of lines that are near the first line of their class, which is at ``kept``."""
+    members = staged(keys(lines))
+    # the least and the greatest line tell whether different lines share a part
+    common = members.groupBy("part").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").select("part")
+    members = staged(members.join(common, "part").distinct())
+    at = members.select("id").distinct().join(distinct, "id").select("id", "digest", "first")
+    # one occurrence of every line, so a frequent line isn't a frequent key
+    same = [lines["id"] == at["id"], lines["line_no"] == at["first.line_no"], lines["doc"].eqNullSafe(at["first.doc"])]
+    texts = staged(lines.join(at, same).select(at["id"], at["digest"], at["first"], "line").dropDuplicates(["id"]))
+    by_segment = members.where("short is null").select("id", "part")
+    sizes = by_segment.groupBy("part").agg(F.count("*").alias("n")).where("n > 1")
+    links = links_by_segments(by_segment.join(sizes, "part"), texts).unionByName(
+        links_by_halves(members.where("short is not null"), texts)
+    )
+    classes = staged(components(links).join(texts, F.col("node") == F.col("id")).select("component", "digest", "first", "line"))
+    kept = classes.groupBy("component").agg(F.min(F.struct("first", "line")).alias("y"))
+    return classes.join(kept, "component").where(edits("line", "y.line")).select("digest", F.col("y.first").alias("kept"))
+
+
+def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", least: int = LEAST_CHARS) -> DataFrame:
+    """(doc, repeats): for every document with lines that repeat an earlier one,
+    an array of (line_no, first_doc, first_line_no), by line_no.
+
+    Lines that a chain of near lines joins are one class. Its first line by
+    document and number stays, nulls first, and those near that line go. Lines under ``least`` signs repeat
+    only equal lines, and blank ones among them always stay. Rows that share a key
+    count as one document."""
+    lines = filled_lines(docs, text, key, least).withColumn("id", F.xxhash64("line"))
     distinct = staged(
-        lines.select("digest", F.struct("doc", "line_no").alias("at"), length.alias("length"), F.when(length >= least, segments).alias("segments"))
-        .groupBy("digest")
-        .agg(F.min("at").alias("first"), F.count("*").alias("n"), F.first("length").alias("length"), F.first("segments").alias("segments"))
+        lines.groupBy("digest", "id").agg(F.min(F.struct("doc", "line_no")).alias("first"), F.count("*").alias("n"))
     )
-    classes = components(near_links(lines, distinct))
-    members = classes.join(distinct, F.col("node") == F.col("digest")).select("digest", "component", "first")
-    kept = members.groupBy("component").agg(F.min("first").alias("kept"))
-    near = members.join(kept, "component").select("digest", "kept")
+    near = near_lines(lines.where(F.length("line") >= least), distinct)
     repeats = distinct.select("digest", "first", "n").join(near, "digest", "left").where("n > 1 or kept is not null")
     found = lines.select("digest", "doc", "line_no").join(repeats.select("digest", F.coalesce("kept", "first").alias("kept")), "digest")
     gone = found.where(~F.struct("doc", "line_no").eqNullSafe(F.col("kept")))
