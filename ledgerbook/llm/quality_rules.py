@@ -1,27 +1,29 @@
 """Quality rules for documents, as a short-circuit cascade.
 
 Every rule is a condition on a few figures of a text. A bounded sample tells
-what each rule costs and how much it rejects; the cascade then asks the rules
-in the order of rejections per cost, and a document leaves at the first rule
-that rejects it. The order changes the work, never the verdict.
+what each rule costs, with the figures it needs, and how much it rejects; the
+cascade then asks the rules in the order of rejections per cost. A document leaves
+at the first rule that rejects it, and figures that only later rules need are
+never taken of it. The order changes the work, never the verdict.
 """
 
 from __future__ import annotations
 
+import re
 import time
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerbook.llm.common import let, text_or_empty, words
+from ledgerbook.llm.common import let, staged, text_or_empty, words
 
 SYMBOLS = "#*$%&|<>"
 
 
 @dataclass(frozen=True)
 class Rule:
-    """``rejects`` is an SQL condition on the figures of :func:`measured` and ``body``, the text."""
+    """``rejects`` is an SQL condition on :data:`FIGURES` and ``body``, the text."""
 
     name: str
     rejects: str
@@ -88,47 +90,76 @@ def repeated_words(tokens: Column, size: int = 3) -> Column:
     return F.when(n > size, let(F.transform(F.sequence(F.lit(0), n - size), hashed), counted)).otherwise(none)
 
 
+def of_words() -> Column:
+    return let(words(F.col("body")), lambda w: F.struct(
+        F.size(w).cast("long").alias("n_words"), F.length(F.array_join(w, "")).cast("long").alias("word_chars")
+    ))
+
+
+def of_symbols() -> Column:
+    symbols = F.length("body") - F.length(F.regexp_replace("body", f"[{SYMBOLS}]+", ""))
+    return F.struct(symbols.cast("long").alias("n_symbols"))
+
+
+def of_lines() -> Column:
+    filled = F.filter(F.split("body", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
+    return let(filled, lambda x: F.struct(
+        F.size(x).cast("long").alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines")
+    ))
+
+
+def of_phrases() -> Column:
+    return F.struct(let(words(F.col("body")), lambda w: repeated_words(w)).alias("n_repeat_words"))
+
+
+#: What rules may ask about a text: figures that are taken together, and how.
+FIGURES = {
+    ("n_words", "word_chars"): of_words,
+    ("n_symbols",): of_symbols,
+    ("n_lines", "n_dup_lines"): of_lines,
+    ("n_repeat_words",): of_phrases,
+}
+
+
+def with_figures(rows: DataFrame, asked: str) -> DataFrame:
+    """``rows`` with the figures that the condition ``asked`` names, unless they are there already."""
+    names = set(re.findall(r"\w+", asked))
+    for group, taken in FIGURES.items():
+        if names & set(group) and group[0] not in rows.columns:
+            # inline() makes the figures columns of their own, so no later condition computes them again
+            rows = rows.select("*", F.inline(F.array(taken())))
+    return rows
+
+
 def measured(docs: DataFrame, text: str = "text", keep: Column | None = None) -> DataFrame:
     """The figures of every text, beside ``keep`` (by default the whole row, as ``row``).
 
     Words are runs of other characters than ASCII white space. A null or empty
-    text has zero of everything. The result has the columns row, body, n_words,
-    word_chars, n_symbols, n_lines, n_dup_lines and n_repeat_words, so input
-    columns with these names cannot clash with them."""
+    text has zero of everything. The result has the columns row, body and those of
+    :data:`FIGURES`, so input columns with these names cannot clash with them."""
     row = F.struct("*") if keep is None else keep
-    # inline() makes the figures columns of their own, so no later condition computes them again
-    of_words = F.transform(
-        F.array(words(F.col("body"))),
-        lambda w: F.struct(
-            F.size(w).cast("long").alias("n_words"),
-            F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
-            (F.length("body") - F.length(F.regexp_replace("body", f"[{SYMBOLS}]+", ""))).cast("long").alias("n_symbols"),
-            repeated_words(w).alias("n_repeat_words"),
-        ),
-    )
-    of_lines = F.transform(
-        F.array(F.filter(F.split("body", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))),
-        lambda x: F.struct(
-            F.size(x).cast("long").alias("n_lines"),
-            (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        ),
-    )
     bodies = docs.select(row.alias("row"), text_or_empty(text).alias("body"))
-    return bodies.select("*", F.inline(of_words)).select("*", F.inline(of_lines))
+    return with_figures(bodies, " ".join(name for group in FIGURES for name in group))
 
 
-def ordered_rules(figures: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 500) -> list[Rule]:
-    """The rules by rejections per second, from a sample of at most ``sample_rows`` rows."""
-    sample = figures.limit(sample_rows).drop("row").collect()
-    if not sample:
-        return list(rules)
-    spark = figures.sparkSession
-    held = spark.createDataFrame(sample, figures.drop("row").schema)
+def ordered_rules(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES, sample_rows: int = 500) -> list[Rule]:
+    """The rules by rejections per second, from a sample of at most ``sample_rows`` rows.
+
+    The sample is written to the shared checkpoint folder; only counts reach the driver."""
+    sample = staged(docs.select(text_or_empty(text).alias("body")).limit(sample_rows))
+
+    def timed(rule: Rule) -> tuple[int, float]:
+        began = time.perf_counter()
+        rejected = with_figures(sample, rule.rejects).where(rule.rejects).count()
+        return rejected, time.perf_counter() - began
+
+    nothing = Rule("nothing", "length(body) < 0")
+    timed(nothing)  # the first job also pays for the start
+    start = timed(nothing)[1]
     worth = {}
     for rule in rules:
-        began = time.perf_counter()
-        rejected = held.where(rule.rejects).count()
-        worth[rule] = (rejected + 0.5) / (time.perf_counter() - began)
+        rejected, seconds = timed(rule)
+        worth[rule] = (rejected + 0.5) / max(seconds - start, 0.001)
     return sorted(rules, key=lambda r: -worth[r])
 
 
@@ -147,13 +178,22 @@ def judged(docs: DataFrame, text: str = "text", keep: Column | None = None, rule
     Null and empty texts fail, as they have too few words. Repeated rows are
     judged alike, each for itself; an empty table gives an empty result."""
     figures = measured(docs, text, keep)
-    cascade = any_of([*BASE_RULES, *ordered_rules(figures, rules)])
+    cascade = any_of([*BASE_RULES, *ordered_rules(docs, text, rules)])
     return figures.withColumn("base_failed", any_of(BASE_RULES).isNotNull()).withColumn("kept", cascade.isNull())
 
 
+def passed(docs: DataFrame, rules: list[Rule], text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that no rule rejects. Each figure is taken when the first
+    rule asks for it, of the rows that are left then."""
+    rows = docs.select(F.struct("*").alias("row"), text_or_empty(text).alias("body"))
+    for rule in rules:
+        rows = with_figures(rows, rule.rejects).where(f"not ({rule.rejects})")
+    return rows.select("row.*")
+
+
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that pass all rules, unchanged."""
-    return judged(docs, text).where("kept").select("row.*")
+    return passed(docs, ordered_rules(docs, text, BASE_RULES + RULES), text)
 
 
 def document_quality(spark, sf_dir: str) -> DataFrame:
