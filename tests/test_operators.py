@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerbook.functions.dates import month_ends_in_range, parse_date_text
 from ledgerbook.functions.money import round_half_even_int
 from ledgerbook.operators.chunking import chunk_text
-from ledgerbook.operators.merge import merge_into, merge_lines
+from ledgerbook.operators.merge import line_files, merge_into, merge_lines
 from ledgerbook.operators.validate import clean_lines
 from ledgerbook.schemas import ACCOUNTS, CHART, TableSpec
 
@@ -110,3 +110,11 @@ def test_month_ends_in_range():
         (dt.date(2018, 2, 1), dt.date(2018, 2, 28)),
         (dt.date(2018, 3, 1), dt.date(2018, 3, 10)),
     ]
+
+
+def test_lines_are_dealt_by_key_before_they_are_aggregated(spark):
+    spec = TableSpec(name="t", columns=(("k", ACCOUNTS.columns[2][1]), ("a", CHART.columns[0][1])), key=("k",))
+    lines = spark.createDataFrame([(1, "x", "f1", 1, T0)], "k long, a string, file_name string, row_no int, file_ts timestamp")
+    for merged in (merge_lines(lines, spec), merge_into(None, lines, spec, F.broadcast(line_files(lines)))):
+        plan = merged.select("k", "a")._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.index("Aggregate [k") < plan.index("RepartitionByExpression [k")
