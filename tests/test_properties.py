@@ -50,6 +50,18 @@ def test_empty_refresh_clears_its_day(spark):
     assert [(r[0], r[1]) for r in left] == [(d2, 2)]
 
 
+def test_periods_are_replaced_by_rows_of_the_table_itself(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-self-"))
+    days = [dt.date(2018, 1, 10), dt.date(2018, 1, 11), dt.date(2018, 1, 12)]
+    rows = spark.createDataFrame([(d, i, Dec(i), Dec(i), Dec(0), Dec(0)) for i, d in enumerate(days)], TURNOVER_SCHEMA)
+    assert wh.replace_periods("dm", "t", rows, "on_date", days) == 3
+    own = wh.read("dm", "t", TURNOVER_SCHEMA).select(*TURNOVER_SCHEMA.names)
+    doubled = own.where(F.col("on_date") == days[1]).withColumn("account_rk", F.col("account_rk") + 10)
+    assert wh.replace_periods("dm", "t", doubled, "on_date", days[:2]) == 1
+    left = wh.read("dm", "t", TURNOVER_SCHEMA).select("on_date", "account_rk").collect()
+    assert sorted(tuple(r) for r in left) == [(days[1], 11), (days[2], 2)]
+
+
 def test_stream_with_restart_and_replay_equals_batch(spark, tiny_dir):
     lines = Ledger(spark, tiny_dir).lines("ft_posting_f")
     src = tempfile.mkdtemp(prefix="stream-src-")
