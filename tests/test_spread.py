@@ -1,11 +1,14 @@
 """Joins with busy keys, and both report semantics from one pass."""
 
+import datetime as dt
 import statistics
 
 from pyspark.sql import functions as F
 
 from ledgerbook.jobs import marts, reports
 from ledgerbook.operators.spread import busy_keys, join_spread
+from ledgerbook.plans.detail import Ledger
+from ledgerbook.plans.turnover import monthly_turnover, turnover_with_month
 
 KEY = ["day", "account"]
 
@@ -57,3 +60,23 @@ def test_trial_balance_differences_match_both_reports(spark, data_dir):
         diffs = [a - (b or 0) for a, b in zip(corrected[k], original[k])]
         assert [row[f"{n}_diff"] for n in names] == diffs
         assert row.differs == (any(diffs) or None in original[k])
+
+
+def test_monthly_turnover_sums_where_versions_are_joined(spark):
+    postings = spark.sql("""select date'2018-01-10' + int(id % 2) oper_date, id % 3 credit_account_rk, 7L debet_account_rk,
+        2.5 credit_amount, 2.5 debet_amount from range(6)""")
+    versions = "date'2018-01-01' data_actual_date, date'2018-01-31' data_actual_end_date"
+    accounts = spark.sql(f"select id account_rk, 1L currency_rk, {versions} from range(9)")
+    accounts = accounts.union(accounts.where("account_rk = 2"))  # two versions count twice
+    rates = spark.sql(f"select 1L currency_rk, {versions}, cast(2 as decimal(14, 8)) reduced_cource")
+    months = monthly_turnover(turnover_with_month(postings, accounts, rates, dt.date(2018, 1, 1), dt.date(2018, 1, 31)))
+    plan = months._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 3  # sums per day, then both sides of the join
+    got = {r.account_rk: (float(r.credit_amount), float(r.debet_amount_rub), r.active_days) for r in months.collect()}
+    assert got == {0: (5, 0, 2), 1: (5, 0, 2), 2: (10, 0, 2), 7: (0, 30, 2)}
+
+
+def test_lines_of_growing_tables_are_merged_in_all_partitions(spark, tiny_dir):
+    plan = lambda table: Ledger(spark, tiny_dir).detail(table)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan("ft_posting_f")
+    assert "REPARTITION_BY_NUM" not in plan("md_currency_d")
