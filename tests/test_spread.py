@@ -6,9 +6,11 @@ import statistics
 from pyspark.sql import functions as F
 
 from ledgerbook.jobs import marts, reports
+from ledgerbook.operators.merge import line_files, merge_into
 from ledgerbook.operators.spread import busy_keys, join_spread
 from ledgerbook.plans.detail import Ledger
 from ledgerbook.plans.turnover import monthly_turnover, turnover_with_month
+from ledgerbook.schemas import EXTRACTS
 
 KEY = ["day", "account"]
 
@@ -80,3 +82,14 @@ def test_lines_of_growing_tables_are_merged_in_all_partitions(spark, tiny_dir):
     plan = lambda table: Ledger(spark, tiny_dir).detail(table)._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_NUM" in plan("ft_posting_f")
     assert "REPARTITION_BY_NUM" not in plan("md_currency_d")
+
+
+def test_merged_lines_lie_by_day_without_another_shuffle(spark, tiny_dir):
+    spec = EXTRACTS["ft_posting_f"]
+    lines = Ledger(spark, tiny_dir).accepted_lines("ft_posting_f")
+    files = F.broadcast(line_files(lines))
+    merged = merge_into(None, lines, spec, files, parts=2)
+    days = merged.select("oper_date", F.spark_partition_id().alias("task")).distinct().groupBy("oper_date").count()
+    assert max(r[1] for r in days.collect()) <= 2
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange shufflepartitionid") == 1
+    assert sorted(merged.collect(), key=str) == sorted(merge_into(None, lines, spec, files).collect(), key=str)
