@@ -1,11 +1,13 @@
 """Joins with busy keys, and both report semantics from one pass."""
 
 import datetime as dt
+import os
 import statistics
 
 from pyspark.sql import functions as F
 
 from ledgerbook.jobs import marts, reports
+from ledgerbook.operators import spread
 from ledgerbook.operators.merge import line_files, merge_into
 from ledgerbook.operators.spread import busy_keys, join_spread
 from ledgerbook.plans.detail import Ledger
@@ -93,3 +95,12 @@ def test_merged_lines_lie_by_day_without_another_shuffle(spark, tiny_dir):
     assert max(r[1] for r in days.collect()) <= 2
     assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange shufflepartitionid") == 1
     assert sorted(merged.collect(), key=str) == sorted(merge_into(None, lines, spec, files).collect(), key=str)
+
+
+def test_tasks_grow_with_the_files_behind_the_rows(spark, tiny_dir, monkeypatch):
+    settings = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert spread.tasks_for(Ledger(spark, tiny_dir).postings) == settings
+    monkeypatch.setattr(spread, "BYTES_PER_TASK", 1000)
+    postings = Ledger(spark, tiny_dir).postings
+    size = os.path.getsize(os.path.join(tiny_dir, "ft_posting_f.parquet"))
+    assert postings.rdd.getNumPartitions() == spread.tasks_for(postings) == -(-size // 1000) > settings
