@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from ledgerbook.jobs import marts, reports
 from ledgerbook.operators import spread
 from ledgerbook.operators.merge import line_files, merge_into
-from ledgerbook.operators.spread import busy_keys, join_spread
+from ledgerbook.operators.spread import busy_keys, join_spread, month_parts
+from ledgerbook.plans.daily_balances import balances_by_day
 from ledgerbook.plans.detail import Ledger
-from ledgerbook.plans.turnover import monthly_turnover, turnover_with_month
+from ledgerbook.plans.turnover import monthly_turnover, turnover_for_days, turnover_with_month
 from ledgerbook.schemas import EXTRACTS
 
 KEY = ["day", "account"]
@@ -104,3 +105,34 @@ def test_tasks_grow_with_the_files_behind_the_rows(spark, tiny_dir, monkeypatch)
     postings = Ledger(spark, tiny_dir).postings
     size = os.path.getsize(os.path.join(tiny_dir, "ft_posting_f.parquet"))
     assert postings.rdd.getNumPartitions() == spread.tasks_for(postings) == -(-size // 1000) > settings
+
+
+def written_by_day_without_another_shuffle(make, most):
+    """``make`` gives rows per day, with ``parts`` in few tasks per day and after as many shuffles."""
+    plain, by_month = make(None), make(2)
+    exchanges = lambda rows: rows._jdf.queryExecution().executedPlan().toString().count("Exchange shufflepartitionid")
+    assert (exchanges(plain), exchanges(by_month)) == (0, most)
+    days = by_month.select("on_date", F.spark_partition_id().alias("task")).distinct().groupBy("on_date").count().collect()
+    assert len(days) > 31 and max(r[1] for r in days) <= 2
+    assert sorted(by_month.select(plain.columns).collect(), key=str) == sorted(plain.collect(), key=str)
+
+
+def test_turnover_of_months_lies_by_day_without_another_shuffle(spark, tiny_dir):
+    ledger, span = Ledger(spark, tiny_dir), (dt.date(2017, 12, 20), dt.date(2018, 3, 10))
+    written_by_day_without_another_shuffle(
+        lambda parts: turnover_for_days(ledger.postings, ledger.accounts, ledger.rates, *span, parts=parts), 2)
+
+
+def test_balances_of_months_lie_by_day_without_another_shuffle(spark, tiny_dir):
+    ledger, span = Ledger(spark, tiny_dir), (dt.date(2018, 1, 10), dt.date(2018, 3, 10))
+    written_by_day_without_another_shuffle(
+        lambda parts: balances_by_day(ledger.postings, ledger.balances, ledger.accounts, *span, parts), 1)
+
+
+def test_parts_of_months_grow_with_the_files(spark, tiny_dir, monkeypatch):
+    postings, days = Ledger(spark, tiny_dir).postings, [dt.date(2018, 1, 31), dt.date(2018, 2, 1)]
+    assert month_parts(postings, days) == 1
+    assert month_parts(postings, days[:1]) is None
+    monkeypatch.setattr(spread, "BYTES_PER_TASK", 1000)
+    size = os.path.getsize(os.path.join(tiny_dir, "ft_posting_f.parquet"))
+    assert month_parts(postings, days) == -(-size // 2000)
